@@ -69,15 +69,17 @@ def shape_prices(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def earliest_landing(df: DataFrame, keys: Sequence[str], order_col: str = "landing_file") -> DataFrame:
-    """One row per key: a record from the smallest ``order_col`` holding the key.
+    """One row per key: the record from the smallest ``order_col`` holding the key.
 
-    A two-phase aggregate (partial aggregation before the shuffle), so a key that
-    holds a large share of the rows is collapsed map-side instead of landing in
-    one task. The ``order_col`` column is dropped from the result.
+    Among several records of that landing, the smallest by the remaining columns
+    in order (NULL first) is kept, so the result is deterministic. A two-phase
+    aggregate (partial aggregation before the shuffle): a key that holds a large
+    share of the rows is collapsed map-side instead of landing in one task. The
+    ``order_col`` column is dropped from the result.
     """
     others = [c for c in df.columns if c not in keys and c != order_col]
-    best = F.min_by(F.struct(*others), F.col(order_col)).alias("_best")
-    return df.groupBy(*keys).agg(best).select(*keys, "_best.*").select(*[c for c in df.columns if c != order_col])
+    best = F.min(F.struct(F.col(order_col), *[F.col(c) for c in others])).alias("_best")
+    return df.groupBy(*keys).agg(best).select(*[F.col(c) if c in keys else F.col(f"_best.{c}") for c in df.columns if c != order_col])
 
 
 def bronze_posts(landed: DataFrame) -> DataFrame:
