@@ -342,3 +342,100 @@ def reply_status_by_coin(spark: SparkSession, tables_dir: str) -> DataFrame:
     responses = read_table(spark, tables_dir, "price_responses", ["coin_id", "status_code", "payload"])
     coins = read_table(spark, tables_dir, "coins", ["coin_id"])
     return analytics.reply_status_by_coin(responses, coins)
+
+
+# ------------------------------------------------------------------ learned labels
+
+
+def _trained_model(spark: SparkSession, tables_dir: str, report: bool = False):
+    from moodline.operators import classifier
+
+    labels = read_table(spark, tables_dir, "post_labels", ["post_id", "label"])
+    training = classifier.training_set(silver_posts_frame(spark, tables_dir), labels).cache()
+    if report:
+        log.warning("held-out agreement with majority labels: %s", classifier.held_out_agreement(training))
+    model = classifier.train(training)
+    training.unpersist()
+    return model
+
+
+def train_sentiment_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train the title classifier on majority human labels, store it, and label every
+    silver post with text; the held-out agreement is logged."""
+    from moodline.operators import classifier
+
+    model = _trained_model(spark, tables_dir, report=True)
+    model_path = f"{run_folder(spark, 'models')}/sentiment"
+    model.write().overwrite().save(model_path)
+    log.warning("sentiment model stored at %s", model_path)
+    silver = silver_posts_frame(spark, tables_dir).filter(F.col("text").isNotNull())
+    return classifier.predict(model, silver).select("post_id", "sentiment_label")
+
+
+def label_posts_with_model(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """Silver posts labelled by a stored model (``model_path``) in place of the lexicon
+    classifier; without a path, a model is trained from the annotations first."""
+    from pyspark.ml import PipelineModel
+
+    from moodline.operators import classifier
+
+    model = PipelineModel.load(model_path) if model_path else _trained_model(spark, tables_dir)
+    return silver_posts_frame(spark, tables_dir, classifier.as_classifier(model))
+
+
+def learned_sentiment_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The alignment fact rebuilt from trained-classifier labels."""
+    from moodline.operators import classifier
+
+    model = _trained_model(spark, tables_dir)
+    return fact_frame(spark, tables_dir, classifier=classifier.as_classifier(model))
+
+
+# ------------------------------------------------------------------ collectors
+
+
+def collect_posts(spark: SparkSession, tables_dir: str, landing_root: str | None = None, run_ts=None) -> DataFrame:
+    """Collect the newest listed-community posts that name a coin and land them as
+    ``reddit_sentiment_<run time>.json`` (an empty batch is landed too)."""
+    import datetime as dt
+
+    from moodline import schemas
+    from moodline.sources.landing import land_json
+
+    run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
+    root = landing_root or f"{run_folder(spark, 'landing')}/posts"
+    batch = ingest.collect_posts(forum_posts(spark, tables_dir))
+    path = land_json(batch, root, config.POSTS_LANDING_PREFIX, run_ts)
+    return spark.read.schema(schemas.LANDED_POST).json(path)
+
+
+def collect_prices(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of: str | None = None,
+    days: str = config.DEFAULT_LOOKBACK,
+    landing_root: str | None = None,
+    run_ts=None,
+) -> DataFrame:
+    """Collect tracked-coin candles of the trailing ``days`` before ``as_of`` (default:
+    the latest request time) and land them as ``coingecko_ohlc_<run time>.json``;
+    an empty batch lands nothing."""
+    import datetime as dt
+
+    from moodline import schemas
+    from moodline.sources.landing import land_json
+
+    ingest.validate_lookback(days)
+    use_utc(spark)
+    responses = read_table(spark, tables_dir, "price_responses", ["coin_id", "requested_at", "payload"])
+    coins = read_table(spark, tables_dir, "coins", ["coin_id", "symbol"])
+    if as_of is None:
+        latest = responses.agg(F.date_format(F.max("requested_at"), "yyyy-MM-dd HH:mm:ss.SSSSSS")).first()[0]
+        as_of = latest
+    run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
+    root = landing_root or f"{run_folder(spark, 'landing')}/prices"
+    batch = ingest.collect_prices(responses, coins, as_of, days)
+    path = land_json(batch, root, config.PRICES_LANDING_PREFIX, run_ts, skip_empty=True)
+    if path is None:
+        return spark.createDataFrame([], schemas.LANDED_CANDLE)
+    return spark.read.schema(schemas.LANDED_CANDLE).json(path)

@@ -364,3 +364,19 @@ SELECT table_name, rule, action, CAST(violations AS BIGINT) AS violations, CAST(
   UNION ALL SELECT 'silver_prices', 'non_null_symbol', 'fail', f, n FROM bc
   UNION ALL SELECT 'silver_prices', 'valid_timestamp', 'fail', a, n FROM bc
 )"""
+
+_FIRST_KEYWORD = "CASE " + " ".join(f"WHEN contains(lower(title), '{k}') THEN '{k}'" for k in config.KEYWORDS) + " END"
+
+COLLECT_POSTS_SQL = f"""
+WITH posts AS ({_DISTINCT_FORUM} WHERE subreddit IN ({_quoted(config.COMMUNITIES)})),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY subreddit ORDER BY created_utc DESC, post_id) AS r FROM posts)
+SELECT post_id, title AS text, to_timestamp(created_utc) AS created_utc, subreddit, {_FIRST_KEYWORD} AS keyword
+FROM ranked WHERE r <= {config.POST_LIMIT} AND {_any_term('lower(title)', config.KEYWORDS)}"""
+
+COLLECT_PRICES_SQL = f"""
+WITH decoded AS ({DECODE_PRICE_PAYLOADS_SQL}),
+as_of AS (SELECT max(requested_at) AS t FROM price_responses)
+SELECT c.symbol, d.candle_ts AS "timestamp", d.open, d.high, d.low, d.close
+FROM decoded d JOIN coins c ON c.coin_id = d.coin_id, as_of
+WHERE d.coin_id IN ({_quoted(config.TRACKED_COIN_IDS)})
+  AND d.candle_ts <= timezone('UTC', as_of.t) AND d.candle_ts > timezone('UTC', as_of.t) - INTERVAL 30 DAY"""

@@ -37,6 +37,8 @@ PAIRS = {
     "late_posts_report": batch_sql.LATE_POSTS_REPORT_SQL,
     "annotator_agreement": batch_sql.ANNOTATOR_AGREEMENT_SQL,
     "quality_report": batch_sql.QUALITY_REPORT_SQL,
+    "collect_posts": batch_sql.COLLECT_POSTS_SQL,
+    "collect_prices": batch_sql.COLLECT_PRICES_SQL,
 }
 
 
