@@ -24,7 +24,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLI
 
 
 def map_text(
-    df: DataFrame, column: str, work: Callable[[list[str]], list[pa.Array]], fields: str, keep: tuple[str, ...]
+    df: DataFrame, column: str, work: Callable[[list[str]], list[pa.Array]], fields: str, keep: tuple[str, ...], limit: int = SLICE_BYTES
 ) -> DataFrame:
     """Add columns computed from whole texts in bounded batches.
 
@@ -37,7 +37,7 @@ def map_text(
     names = [f.split()[0] for f in fields.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "_text"):
+        for batch in text_slices(batches, "_text", limit):
             texts = pc.fill_null(batch.column("_text"), "").to_pylist()
             columns = [batch.column(c) for c in keep]
             yield pa.RecordBatch.from_arrays([*columns, *work(texts)], names=[*keep, *names])

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodline.llm import byte_pairs, chunk_recipes, packing, page_text, pivot_search, quality, token_counts, toxicity
+from moodline.llm import byte_pairs, chunk_recipes, ngram_join, packing, page_text, pivot_search, quality, token_counts, toxicity
 from moodline.llm.labelled import held_out
 
 CONTEXT_TOKENS = 4096
@@ -85,3 +85,8 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the largest inner product of whole-number components."""
     vectors = table(spark, tables_dir, "embeddings").select("vec_id", pivot_search.quantize(F.col("embedding")).alias("vector"))
     return pivot_search.top_inner_products(vectors, F.col("vec_id") % 50 == 0)
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of documents that share nine tenths of their three-word shingles."""
+    return ngram_join.linked_groups(table(spark, tables_dir, "documents"))
