@@ -4,14 +4,15 @@ Linked sets differ in few shingles. Shingles are dealt by hash into more segment
 linked sets of that size can differ in, so at least one segment is the same in both and
 leads them to one another. Every comparison found that way is verified on the whole sets.
 
-How many segments there are goes by size band. Each segment of a set is allotted a cost: a
-filled one its subset as a key; an empty one, whose key countless sets would share,
-nothing, which the first segment makes up for with the keys of its one-deletion
-neighbourhood.
+How many segments there are goes by size band. Keys are allotted by what they cost: a
+filled segment gives its subset as a key; an empty one, whose key countless sets would
+share, gives nothing. The first few segments, as many as are likely to be empty in that
+band, make up for them with the keys of their one-deletion neighbourhoods.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -90,11 +91,15 @@ class Segments:
         self.percent = percent
         self.edges = [1]
         self.counts: list[int] = []
+        self.widened: list[int] = []
 
     def _band(self, size: int) -> int:
         while self.edges[-1] <= size:
             self.edges.append(max(self.edges[-1] + 1, int(self.edges[-1] * BAND_RATIO)))
-            self.counts.append(most_apart(self.edges[-1] - 1, self.percent) + 1)
+            smallest, count = self.edges[-2], most_apart(self.edges[-1] - 1, self.percent) + 1
+            empty = count * math.exp(-smallest / count)
+            self.counts.append(count)
+            self.widened.append(min(math.ceil(empty + 3 * math.sqrt(empty)), most_apart(smallest, self.percent) + 1))
         return int(np.searchsorted(self.edges, size, side="right")) - 1
 
     def keys(self, shingles: np.ndarray) -> np.ndarray:
@@ -116,13 +121,13 @@ class Segments:
         sums = np.zeros(count, np.uint64)
         sums[filled] = np.add.reduceat(values, (np.cumsum(sizes) - sizes)[filled])
         emitted = filled[filled < used]
-        empty = used - len(emitted)
-        spare = sizes[0] >= 2
-        if empty > spare:  # the first segment cannot make up for so many
+        wide = np.flatnonzero(sizes[: self.widened[band]] >= 2)
+        if used - len(emitted) > len(wide):  # the widened segments cannot make up for so many
             emitted = np.arange(used)
         labels = mix(np.arange(used, dtype=np.uint64) + np.uint64(band << 32))
-        keys = mix(sums[emitted] ^ labels[emitted])
-        return np.append(keys, mix((sums[0] - values[: sizes[0]]) ^ labels[0])) if spare else keys
+        within = np.repeat(wide, sizes[wide])
+        dropped = values[np.isin(segment[order], wide)]
+        return np.concatenate([mix(sums[emitted] ^ labels[emitted]), mix((sums[within] - dropped) ^ labels[within])])
 
 
 # ------------------------------------------------------------------ verification
