@@ -62,7 +62,7 @@ def shingle_sets(texts: list[str], words: int = WORDS) -> list[np.ndarray]:
         return [np.empty(0, np.uint64) for _ in texts]
     first = np.cumsum(lengths) - lengths
     place = np.arange(int(lengths.sum())) - np.repeat(first, lengths)
-    powers = np.cumprod(np.full(int(lengths.max()) + 1, 0x9E3779B97F4A7C15, np.uint64))
+    powers = np.cumprod(np.full(max(int(lengths.max()), words) + 1, 0x9E3779B97F4A7C15, np.uint64))
     letters = mix(LOWER[data[solid]].astype(np.uint64) + np.uint64(1))
     hashes = mix(np.add.reduceat(letters * powers[place], first) + lengths.astype(np.uint64))
     after = np.cumsum(counts)

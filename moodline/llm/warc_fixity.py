@@ -27,19 +27,32 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     Offsets count uncompressed bytes. Files are cut wherever a record may start, so a
     payload that quotes another record reads as several; every byte belongs to one.
     """
+    value = F.col("value")
     lines = spark.read.option("lineSep", RECORD_END + VERSION).text(folder)
+    # The first record of a file still has its version line, the last one its end.
+    first = value.startswith(VERSION)
+    body = F.when(first, F.expr(f"substring(value, {len(VERSION) + 1})")).otherwise(value)
+    closed = value.endswith(RECORD_END)
     raw = lines.select(
         F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1).alias("file"),
         F.col("_metadata.file_block_start").alias("part"),
         F.monotonically_increasing_id().alias("place"),
-        (F.octet_length("value") + len(RECORD_END + VERSION)).cast("bigint").alias("length"),
+        F.octet_length(body).cast("bigint").alias("length"),
         F.nullif(F.regexp_extract(F.substring("value", 1, 4096), r"(?i)WARC-Record-ID:\s*(\S+)", 1), F.lit("")).alias("record_id"),
-        F.sha2("value", 256).alias("digest"),
+        F.sha2(body, 256).alias("digest"),
+        F.when(closed, F.sha2(F.left(body, F.length(body) - len(RECORD_END)), 256)).alias("closed"),
     )
     # Within a part of a file rows are read in order; earlier parts of the file lie before them.
-    before = Window.rowsBetween(Window.unboundedPreceding, -1)
-    return raw.withColumn("offset", F.coalesce(F.sum("length").over(before.partitionBy("file").orderBy("part", "place")), F.lit(0))).select(
-        "file", "offset", "length", "record_id", "digest"
+    order = Window.partitionBy("file").orderBy("part", "place")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    last = F.lead("place").over(order).isNull() & F.col("closed").isNotNull()
+    frame = len(VERSION + RECORD_END)
+    return raw.select(
+        "file",
+        F.coalesce(F.sum(F.col("length") + frame).over(before), F.lit(0)).alias("offset"),
+        (F.col("length") + F.when(last, len(VERSION)).otherwise(frame)).alias("length"),
+        "record_id",
+        F.when(last, F.col("closed")).otherwise(F.col("digest")).alias("digest"),
     )
 
 
