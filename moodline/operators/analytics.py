@@ -436,30 +436,31 @@ def fetch_run_stats(forum_posts: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_posts(forum_posts: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct posts per community and creation day."""
+def approx_distinct_posts(forum_posts: DataFrame, precision: int = 14) -> DataFrame:
+    """Sketched number of distinct posts per community and creation day.
+
+    Small days are counted exactly by the sketch, which only grows with its content.
+    """
     day = F.to_date(F.timestamp_seconds("created_utc")).alias("day")
-    return forum_posts.groupBy("subreddit", day).agg(
-        F.approx_count_distinct("post_id", rsd).cast("double").alias("posts_approx")
-    )
+    sketch = F.hll_sketch_agg("post_id", F.lit(precision))
+    return forum_posts.groupBy("subreddit", day).agg(F.hll_sketch_estimate(sketch).cast("double").alias("posts_approx"))
 
 
-def top_title_words(forum_posts: DataFrame, k: int = 10, min_length: int = 3) -> DataFrame:
-    """Most frequent title words per creation day (distinct posts, exact counts).
+def top_title_words(forum_posts: DataFrame, k: int = 10, tracked: int = 10_000) -> DataFrame:
+    """Most frequent title words per creation day, by a heavy-hitter sketch.
 
-    Words are lower-cased letter runs of at least ``min_length`` characters.
-    Counting is a two-phase aggregate on (day, word); the per-day top ``k`` is a
-    ranked window over that day's distinct words.
+    Words are lower-cased letter runs, counted once per distinct post. A day's sketch
+    tracks at most ``tracked`` words at a time, so its size is bounded whatever the day holds.
     """
     posts = distinct_posts(forum_posts, ["post_id", "title", "created_utc"])
     words = posts.select(
         F.to_date(F.timestamp_seconds("created_utc")).alias("day"),
         F.explode(F.array_distinct(F.split(F.lower(F.col("title")), r"[^\p{L}]+"))).alias("word"),
-    ).filter(F.length("word") >= min_length)
-    counts = words.groupBy("day", "word").agg(F.count(F.lit(1)).alias("posts"))
-    w = Window.partitionBy("day").orderBy(F.col("posts").desc(), F.col("word").asc())
-    return counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= F.lit(k)).select(
-        "day", F.col("rank").cast("int"), "word", "posts"
+    ).filter("word <> ''")
+    top = words.groupBy("day").agg(F.expr(f"approx_top_k(word, {k}, {tracked})").alias("top"))
+    ranked = F.array_sort("top", lambda x, y: F.when(x["count"] != y["count"], F.signum(y["count"] - x["count"]).cast("int")).when(x["item"] < y["item"], -1).when(x["item"] > y["item"], 1).otherwise(0))
+    return top.select("day", F.posexplode(ranked).alias("at", "word")).select(
+        "day", (F.col("at") + 1).alias("rank"), F.col("word.item").alias("word"), F.col("word.count").alias("posts")
     )
 
 

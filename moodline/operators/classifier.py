@@ -40,7 +40,7 @@ def sentiment_pipeline(num_features: int = 1 << 16, reg: float = 0.01, max_iter:
     pairs = NGram(n=2, inputCol="_words", outputCol="_pairs")
     terms = SQLTransformer(statement="SELECT *, concat(_words, _pairs) AS _terms FROM __THIS__")
     tf = HashingTF(inputCol="_terms", outputCol="_tf", numFeatures=num_features)
-    idf = IDF(inputCol="_tf", outputCol="_features", minDocFreq=2)
+    idf = IDF(inputCol="_tf", outputCol="_features", minDocFreq=0)
     target = StringIndexer(inputCol="majority", outputCol="_label", stringOrderType="alphabetAsc", handleInvalid="skip")
     model = LogisticRegression(
         featuresCol="_features", labelCol="_label", predictionCol="_prediction", probabilityCol="_probability",
@@ -57,14 +57,13 @@ def predict(model: PipelineModel, posts: DataFrame) -> DataFrame:
     """Posts with ``sentiment_label`` from the model (NULL for NULL text); other columns kept."""
     indexer = next(s for s in model.stages if isinstance(s, StringIndexerModel))
     scoring = PipelineModel(stages=[s for s in model.stages if s is not indexer])
-    scored = scoring.transform(posts.filter(F.col("text").isNotNull()))
+    marked = posts.withColumn("_no_text", F.col("text").isNull()).withColumn("text", F.coalesce("text", F.lit("")))
+    scored = scoring.transform(marked)
     labels = indexer.labels
     to_label = IndexToString(inputCol="_prediction", outputCol="_predicted", labels=labels)
-    out = to_label.transform(scored).withColumn("sentiment_label", F.col("_predicted"))
-    cols = [c for c in posts.columns if c != "sentiment_label"] + ["sentiment_label"]
-    with_text = out.select(*cols)
-    without = posts.filter(F.col("text").isNull()).withColumn("sentiment_label", F.lit(None).cast("string")).select(*cols)
-    return with_text.unionByName(without)
+    out = to_label.transform(scored).withColumn("sentiment_label", F.when(~F.col("_no_text"), F.col("_predicted")))
+    out = out.withColumn("text", F.when(~F.col("_no_text"), F.col("text")))
+    return out.select(*(c for c in posts.columns if c != "sentiment_label"), "sentiment_label")
 
 
 def as_classifier(model: PipelineModel):

@@ -8,7 +8,9 @@ workspace and returns the result. Days are UTC days.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from moodline import config
 from moodline.operators import analytics, dimensions, gold, ingest, quality, refine
 from moodline.operators.refine import Classifier
-from moodline.session import run_folder, use_utc
+from moodline.session import run_folder, use_utc, workspace
 from moodline.sources.storage import materialize
 from moodline.sources.tables import read_table
 
@@ -79,8 +81,20 @@ def fact_frame(
 
 
 def publish(spark: SparkSession, name: str, df: DataFrame, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Overwrite the stored ``name`` table of this run with ``df`` and return it."""
-    return materialize(df, f"{run_folder(spark, 'tables')}/{name}", partition_by=partition_by)
+    """Store ``df`` as the newest version of the table ``name`` and return it.
+
+    All versions lie in one place, where ``stored_table`` finds the newest; earlier ones
+    stay until whoever owns the workspace removes them.
+    """
+    version = f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    return materialize(df, f"{workspace(spark)}/tables/{name}/version={version}", partition_by=partition_by)
+
+
+def stored_table(spark: SparkSession, name: str) -> DataFrame:
+    """The newest stored version of a published table that holds rows."""
+    versions = spark.read.parquet(f"{workspace(spark)}/tables/{name}")
+    newest = versions.agg(F.max("version")).first()[0]
+    return versions.filter(F.col("version") == F.lit(newest)).drop("version")
 
 
 # ------------------------------------------------------------------ refinement tables
@@ -367,14 +381,15 @@ def train_sentiment_classifier(spark: SparkSession, tables_dir: str) -> DataFram
     model = _trained_model(spark, tables_dir, report=True)
     model_path = f"{run_folder(spark, 'models')}/sentiment"
     model.write().overwrite().save(model_path)
-    log.warning("sentiment model stored at %s", model_path)
+    publish(spark, "sentiment_models", spark.createDataFrame([(model_path,)], "path string"))
     silver = silver_posts_frame(spark, tables_dir).filter(F.col("text").isNotNull())
     return classifier.predict(model, silver).select("post_id", "sentiment_label")
 
 
 def label_posts_with_model(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Silver posts labelled by a stored model (``model_path``) in place of the lexicon
-    classifier; without a path, a model is trained from the annotations first."""
+    classifier; without a path, a model is trained from the annotations first. The path
+    of the last stored one is in ``stored_table(spark, "sentiment_models")``."""
     from pyspark.ml import PipelineModel
 
     from moodline.operators import classifier
@@ -397,8 +412,6 @@ def learned_sentiment_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
 def collect_posts(spark: SparkSession, tables_dir: str, landing_root: str | None = None, run_ts=None) -> DataFrame:
     """Collect the newest listed-community posts that name a coin and land them as
     ``reddit_sentiment_<run time>.json`` (an empty batch is landed too)."""
-    import datetime as dt
-
     from moodline import schemas
     from moodline.sources.landing import land_json
 
@@ -420,8 +433,6 @@ def collect_prices(
     """Collect tracked-coin candles of the trailing ``days`` before ``as_of`` (default:
     the latest request time) and land them as ``coingecko_ohlc_<run time>.json``;
     an empty batch lands nothing."""
-    import datetime as dt
-
     from moodline import schemas
     from moodline.sources.landing import land_json
 

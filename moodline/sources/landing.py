@@ -14,7 +14,8 @@ import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, _parse_datatype_string
+from pyspark.errors import AnalysisException
+from pyspark.sql.types import DecimalType, DoubleType, LongType, StructField, StructType, _parse_datatype_string
 
 log = logging.getLogger(__name__)
 
@@ -63,23 +64,35 @@ def apply_hints(schema: StructType, hints: dict[str, str]) -> StructType:
     return StructType(fields)
 
 
+def _no_files(exc: AnalysisException) -> bool:
+    """Whether a read failed only because there is nothing to read yet."""
+    return exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def infer_schema(
     spark: SparkSession, root: str, hints: dict[str, str], modified_after: str | None = None
 ) -> StructType | None:
     """Schema inferred from the landing files (only those modified after
     ``modified_after`` when given), hinted fields overriding the inference.
-    Returns None when there is nothing to infer from."""
+    Every other number is a DOUBLE: whole numbers in the first files say nothing
+    about later ones. Returns None when there is nothing to infer from."""
     reader = spark.read.option("recursiveFileLookup", "true")
     if modified_after:
         reader = reader.option("modifiedAfter", modified_after)
     try:
         inferred = reader.json(root).schema
-    except Exception as exc:  # no files yet (or none newer)
-        log.info("no landing files to infer from under %s: %s", root, exc)
+    except AnalysisException as exc:
+        if not _no_files(exc):
+            raise
+        log.info("no landing files to infer from under %s", root)
         return None
     if not inferred.fields:
         return None
-    return apply_hints(inferred, hints)
+    numbers = [
+        StructField(f.name, DoubleType() if isinstance(f.dataType, (LongType, DecimalType)) else f.dataType, True)
+        for f in inferred.fields
+    ]
+    return apply_hints(StructType(numbers), hints)
 
 
 def evolve_schema(known: StructType | None, inferred: StructType | None) -> StructType:
@@ -92,19 +105,24 @@ def evolve_schema(known: StructType | None, inferred: StructType | None) -> Stru
     return StructType(list(known.fields) + [f for f in inferred.fields if f.name not in names])
 
 
-def load_schema(spark: SparkSession, schema_path: str) -> tuple[StructType | None, str | None]:
-    """The persisted landing schema and the time it was last inferred, if any."""
+def load_schema(spark: SparkSession, schema_path: str) -> tuple[StructType | None, str | None, int]:
+    """The newest persisted landing schema, the time it was inferred and its version (0: none yet)."""
     try:
-        text = "\n".join(r.value for r in spark.read.text(schema_path).collect())
-    except Exception:
-        return None, None
-    doc = json.loads(text)
-    return StructType.fromJson(doc["schema"]), doc.get("inferred_at")
+        versions = spark.read.option("recursiveFileLookup", "true").text(schema_path).collect()
+    except AnalysisException as exc:
+        if not _no_files(exc):
+            raise
+        return None, None, 0
+    if not versions:
+        return None, None, 0
+    doc = max((json.loads(r.value) for r in versions), key=lambda d: d["version"])
+    return StructType.fromJson(doc["schema"]), doc["inferred_at"], doc["version"]
 
 
-def save_schema(spark: SparkSession, schema_path: str, schema: StructType, inferred_at: str) -> None:
-    doc = json.dumps({"schema": schema.jsonValue(), "inferred_at": inferred_at})
-    spark.createDataFrame([(doc,)], "value string").coalesce(1).write.mode("overwrite").text(schema_path)
+def save_schema(spark: SparkSession, schema_path: str, schema: StructType, inferred_at: str, version: int) -> None:
+    """Store a schema as a new version beside the earlier ones, which a crash in between leaves intact."""
+    doc = json.dumps({"schema": schema.jsonValue(), "inferred_at": inferred_at, "version": version})
+    spark.createDataFrame([(doc,)], "value string").coalesce(1).write.text(f"{schema_path}/{version:06d}")
 
 
 def evolve_landing_schema(
@@ -113,13 +131,13 @@ def evolve_landing_schema(
     """Persist and return the landing schema, adding columns seen in files landed
     since the last inference (older rows read them as NULL). Types never change.
     ``base`` seeds the schema on the first run so fixed columns always exist."""
-    known, inferred_at = load_schema(spark, schema_path)
+    known, inferred_at, version = load_schema(spark, schema_path)
     started = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S")
     inferred = infer_schema(spark, root, hints, inferred_at)
     if known is None and base is not None:
         known = apply_hints(base, hints)
     schema = evolve_schema(known, inferred)
-    save_schema(spark, schema_path, schema, started)
+    save_schema(spark, schema_path, schema, started, version + 1)
     return schema
 
 

@@ -210,11 +210,11 @@ class Refinery:
         return read_stored(self.spark, self.layout.table(table), schema)
 
     def raw(self) -> DataFrame:
-        known, _ = landing.load_schema(self.spark, self.layout.schema_file(self.feed.name))
+        known, *_ = landing.load_schema(self.spark, self.layout.schema_file(self.feed.name))
         return self.read(self.feed.raw_table, self.raw_schema(known) if known else None)
 
     def quarantined(self) -> DataFrame:
-        known, _ = landing.load_schema(self.spark, self.layout.schema_file(self.feed.name))
+        known, *_ = landing.load_schema(self.spark, self.layout.schema_file(self.feed.name))
         return self.read(self.feed.quarantine_table, self.raw_schema(known) if known else None)
 
     def bronze(self) -> DataFrame:
