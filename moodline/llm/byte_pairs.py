@@ -40,16 +40,19 @@ def byte_letters() -> list[str]:
 class BytePairs:
     """A byte-level BPE vocabulary (a tokenizers ``.json`` file) as sorted arrays."""
 
-    def __init__(self, data: bytes):
+    def __init__(self, data: bytes, normalized: bool = False):
+        """``normalized``: whoever calls ``merge`` applies the file's normalizer and cuts words by its pattern."""
         spec = json.loads(data)
         vocab = spec["model"]["vocab"]
         letters = byte_letters()
         byte_of = {c: b for b, c in enumerate(letters)}
         added = spec.get("added_tokens", [])
-        if any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in added) or spec.get("normalizer"):
+        if any(t["lstrip"] or t["rstrip"] or t["single_word"] for t in added) or (spec.get("normalizer") and not normalized):
             raise ValueError("only vocabularies without a normalizer and with plain added tokens are read")
         self.size = max([*vocab.values(), *(t["id"] for t in added)]) + 1
         self.byte_ids = np.array([vocab[c] for c in letters], np.int64)
+        suffix = spec["model"].get("end_of_word_suffix") or ""
+        self.last_byte_ids = np.array([vocab[c + suffix] for c in letters], np.int64)
         self.special = {t["content"]: t["id"] for t in added}
         self.special_split = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if added else None
 
@@ -77,7 +80,10 @@ class BytePairs:
         """Token ids of words, in one array, and the number of ids of each word."""
         column = pa.array(words, pa.large_string())
         sizes = pc.binary_length(column).to_numpy()
-        symbols = self.byte_ids[np.frombuffer(column.buffers()[2] or b"", np.uint8)[: sizes.sum()]]
+        data = np.frombuffer(column.buffers()[2] or b"", np.uint8)[: sizes.sum()]
+        symbols = self.byte_ids[data]
+        last = (np.cumsum(sizes) - 1)[sizes > 0]
+        symbols[last] = self.last_byte_ids[data[last]]
         word = np.repeat(np.arange(len(words)), sizes)
         ranks = np.full(len(symbols), NO_PAIR, np.int32)
         inside = np.flatnonzero(word[1:] == word[:-1])

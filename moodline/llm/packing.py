@@ -9,19 +9,21 @@ driver; items are ranked within their class by Spark and look up their place by
 
 from __future__ import annotations
 
-import os
+import unicodedata
 import zlib
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from moodline.llm.batches import ship_file, text_slices
-from moodline.llm.word_cache import WordCache
+from moodline.llm.byte_pairs import BytePairs
+from moodline.llm.word_cache import WordCache, gather
 from moodline.session import run_folder
 from moodline.sources.storage import materialize
 
@@ -35,17 +37,43 @@ MAX_GROUPS = 100_000
 # ------------------------------------------------------------------ pieces
 
 
+#: How the vocabulary cuts a normalized text: contractions, letters, single digits, signs.
+WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
+CLOSING = frozenset(".,;:!?")
+
+
+def normalized_words(text: str) -> list[str]:
+    """Words of a text in composed form and lower case, letter by letter (a final sigma is like any other)."""
+    if not text.isascii():
+        text = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3")
+    text = text.lower()
+    if text.isalpha():
+        return [text]
+    if text[-1:] in CLOSING and text[:-1].isalpha():
+        return [text[:-1], text[-1]]
+    return WORDS.findall(text)
+
+
 @lru_cache(maxsize=2)
 def _encoder(vocabulary: bytes) -> WordCache:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    """Ids as the tokenizers library gives them; the library itself encodes batches that name special tokens."""
     tokenizer = Tokenizer.from_buffer(vocabulary)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        lengths = np.array(list(map(len, found)), np.int64)
-        return np.fromiter((i for ids in found for i in ids), np.int32, int(lengths.sum())), lengths
+    pairs = BytePairs(vocabulary, normalized=True)
+
+    def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        if any(s in t for t in texts if "<" in t for s in pairs.special):
+            found = [np.array(e.ids, np.int64) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            return np.concatenate(found), np.array(list(map(len, found)), np.int64)
+        words = list(map(normalized_words, texts))
+        distinct: dict[str, int] = {}
+        order = [distinct.setdefault(w, len(distinct)) for ws in words for w in ws]
+        ids, lengths = pairs.merge(list(distinct))
+        starts, order = np.cumsum(lengths) - lengths, np.array(order, np.int64)
+        total = np.concatenate([[0], np.cumsum(lengths[order])])
+        ends = np.concatenate([[0], np.cumsum(list(map(len, words)))]).astype(np.int64)
+        return gather(ids, starts[order], lengths[order]), np.diff(total[ends])
 
     return WordCache(encode)
 
