@@ -52,6 +52,7 @@ BEGINNINGS = (4, 5, 6, 7)
 
 PER_CLASS = 4_000
 EVIDENCE = 18.0
+EXPLAINED = 0.25
 CACHED_WORDS = 500_000
 
 
@@ -170,17 +171,51 @@ class WordWeights(dict):
         return weight
 
     def evidence(self, words: Iterable[str]) -> float:
-        """Summed weight of distinct words."""
-        return sum(map(self.__getitem__, words))
+        """Logarithm of one plus the summed weight of distinct words: the first one says most."""
+        return math.log1p(sum(map(self.__getitem__, words)))
+
+
+def log_likelihood_ratio(k1: np.ndarray, k0: np.ndarray, n1: int, n0: int) -> np.ndarray:
+    """Evidence that a feature in ``k1`` of ``n1`` and ``k0`` of ``n0`` texts has different shares in the two."""
+    share = (k1 + k0) / (n1 + n0)
+    total = np.zeros(len(share))
+    for k, n in ((k1, n1), (k0, n0)):
+        for seen, expected in ((k, share * n), (n - k, (1 - share) * n)):
+            total += seen * np.log(np.maximum(seen, 1e-9) / np.maximum(expected, 1e-9))
+    return 2 * total
+
+
+def explaining_features(texts: list[np.ndarray], others: np.ndarray, n0: int) -> list[int]:
+    """Features that explain why texts are toxic, strongest first.
+
+    ``texts`` holds each toxic text's features by number, ``others`` how many of the ``n0``
+    other texts have each feature. Each feature found leaves its texts a quarter of their
+    say in what comes next: else every word of a toxic text with a dozen near copies would
+    seem toxic.
+    """
+    owner = np.repeat(np.arange(len(texts)), list(map(len, texts)))
+    feature = np.concatenate([np.empty(0, np.int64), *texts]).astype(np.int64)
+    say = np.ones(len(texts))
+    chosen: list[int] = []
+    while len(feature):
+        left = np.bincount(feature, weights=say[owner], minlength=len(others))
+        evidence = np.where(left / len(texts) > 5 * others / n0, log_likelihood_ratio(left, others, len(texts), n0), 0.0)
+        best = int(evidence.argmax())
+        if evidence[best] < EVIDENCE:
+            break
+        chosen.append(best)
+        say[owner[feature == best]] *= EXPLAINED
+        owner, feature = owner[feature != best], feature[feature != best]
+    return chosen
 
 
 def train(df: DataFrame, labels: DataFrame, label: str = "toxic", per_class: int = PER_CLASS) -> ToxicityModel:
     """Learn the character model from all texts and toxic words from a labelled sample.
 
     The sample holds at most ``per_class`` texts of each class, none from the held-out fold.
-    A word or word beginning counts when its share of toxic texts exceeds that of others
-    with a log-likelihood ratio of ``EVIDENCE`` or more; its weight is the log ratio of the
-    shares. With no labelled text every text scores one half.
+    A word or word beginning counts when its share of toxic texts, less what stronger ones
+    explain, exceeds that of others with a log-likelihood ratio of ``EVIDENCE`` or more;
+    its weight is the log ratio of the shares. With no labelled text every text scores one half.
     """
     characters = character_model(df)
     sample = labelled_sample(df, labels, label, per_class)
@@ -201,17 +236,22 @@ def train(df: DataFrame, labels: DataFrame, label: str = "toxic", per_class: int
     n1, n0 = max(sizes.get(1, 0), 1), max(sizes.get(0, 0), 1)
     counts = rows.select("label", F.explode(features("words")).alias("feature")).groupBy("feature")
     counts = counts.agg(F.sum("label").cast("double").alias("k1"), F.sum(1 - F.col("label")).cast("double").alias("k0"))
-    share = (F.col("k1") + F.col("k0")) / (n1 + n0)
-
-    def part(count: Column, expected: Column) -> Column:
-        return F.when(count > 0, count * F.log(count / expected)).otherwise(0.0)
-
-    ratio = 2 * sum(
-        (part(k, share * n) + part(n - k, (1 - share) * n) for k, n in ((F.col("k1"), n1), (F.col("k0"), n0))), F.lit(0.0)
-    )
-    weight = F.log((F.col("k1") + 0.1) / n1) - F.log((F.col("k0") + 0.1) / n0)
-    telling = counts.filter((F.col("k1") / n1 > 5 * F.col("k0") / n0) & (ratio >= EVIDENCE)).select("feature", weight.alias("weight"))
-    weights = {r["feature"]: r["weight"] for r in telling.collect()}
+    # Half as many toxic texts as EVIDENCE takes where no other text has the feature.
+    fewest = EVIDENCE / (4 * math.log((n1 + n0) / n1))
+    telling = counts.filter((F.col("k1") >= fewest) & (F.col("k1") / n1 > 5 * F.col("k0") / n0)).toPandas()
+    telling = telling[log_likelihood_ratio(telling["k1"].to_numpy(float), telling["k0"].to_numpy(float), n1, n0) >= EVIDENCE]
+    telling = telling.assign(size=-telling["feature"].str.len()).sort_values(["size", "feature"])  # of equals, the most specific wins
+    number = {f: i for i, f in enumerate(telling["feature"])}
+
+    @F.pandas_udf("array<int>")
+    def numbers(words: pd.Series) -> pd.Series:
+        return words.map(lambda ws: sorted({number[f] for w in ws for f in word_features(w) if f in number}))
+
+    toxic = rows.filter("label = 1").select(numbers("words").alias("features")).toPandas()["features"]
+    k1, k0 = telling["k1"].to_numpy(np.float64), telling["k0"].to_numpy(np.float64)
+    weight = np.log((k1 + 0.1) / n1) - np.log((k0 + 0.1) / n0)
+    names = telling["feature"].to_numpy()
+    weights = {names[i]: float(weight[i]) for i in explaining_features(list(toxic), k0, n0)}
     evidence = WordWeights(weights).evidence
 
     @F.pandas_udf("double")

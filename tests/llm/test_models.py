@@ -54,6 +54,15 @@ def test_toxicity_of_held_out_and_disguised_texts(spark, make_docs):
     assert all(scores[i] < 0.3 for i in (2000, 2001, 2002, 3000))
 
 
+def test_copies_of_a_toxic_text_do_not_make_its_plain_words_toxic(spark, make_docs):
+    docs, labels = corpus("toxic")
+    copies = [(1000 + i, f"lantern meadow {ABUSE[0]} harbour {WORDS[i % 10]}") for i in range(60)]
+    frame = make_docs([*docs, *copies, (2000, "lantern meadow harbour"), (2001, f"lantern {ABUSE[1]}")])
+    model = toxicity.train(frame, spark.createDataFrame([*labels, *((i, 1) for i, _ in copies)], "doc_id bigint, toxic int"))
+    scores = {r[0]: r[1] for r in frame.select("doc_id", toxicity.toxicity_score(frame, model)).collect()}
+    assert scores[2000] < 0.3 <= scores[2001]
+
+
 def test_without_labels(spark, make_docs):
     frame = make_docs([(1, "river"), (2, None)])
     none = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
