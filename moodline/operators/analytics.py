@@ -8,15 +8,19 @@ aggregate.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from moodline import config
+from moodline.config import Rule
 from moodline.functions import prices as pf
 from moodline.functions import text as tf
-from moodline.operators import gold
+from moodline.operators import gold, quality
 from moodline.operators.ingest import distinct_posts
 
 # ---------------------------------------------------------------- fact reports
@@ -123,6 +127,62 @@ def sentiment_price_correlation(fact: DataFrame) -> DataFrame:
     return out.select("symbol", "n", F.when(valid, F.col("_r")).alias("correlation"))
 
 
+@F.pandas_udf(DoubleType())
+def _chance(chi_square: pd.Series) -> pd.Series:
+    """Probability that a chi-square variable with one degree of freedom is at least this large."""
+    return chi_square.map(lambda x: math.erfc(math.sqrt(x / 2)), na_action="ignore").astype(float)
+
+
+def alignment_significance(fact: DataFrame) -> DataFrame:
+    """Whether mood and price agree more often than chance, per ticker.
+
+    Pearson's chi-square test of independence on the days where both have a direction.
+    The statistic and its probability are NULL when either never changes direction.
+    """
+    up, risen = (F.col(c) == config.POSITIVE_DAY for c in ("sentiment_direction", "price_direction"))
+    directed = [F.col(c).isin(config.POSITIVE_DAY, config.NEGATIVE_DAY) for c in ("sentiment_direction", "price_direction")]
+    counts = fact.filter(directed[0] & directed[1]).groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(up == risen).alias("agreed"),
+        F.count_if(up).cast("double").alias("_up"),
+        F.count_if(risen).cast("double").alias("_risen"),
+        F.count_if(up & risen).alias("_both"),
+    )
+    n, u, r = F.col("n"), F.col("_up"), F.col("_risen")
+    margins = u * (n - u) * r * (n - r)
+    # Of a 2-by-2 table with fixed margins one cell says all: n * (n * both - up * risen)^2 / margins.
+    chi_square = F.when(margins > 0, n * F.pow(n * F.col("_both") - u * r, 2) / margins)
+    tested = counts.withColumn("expected", (u * r + (n - u) * (n - r)) / n).withColumn("_chi", chi_square)
+    return tested.select(
+        "symbol", "n", "agreed", "expected", F.round("_chi", 6).alias("chi_square"), F.round(_chance("_chi"), 6).alias("p_value")
+    )
+
+
+def sentiment_backtest(fact: DataFrame) -> DataFrame:
+    """Growth from holding a coin for a day after a positive mood and selling it short after a
+    negative one, beside the growth from always holding it, per ticker.
+
+    Only pairs of consecutive calendar days with closing prices above 0 count; there are no fees.
+    """
+    w = Window.partitionBy("symbol").orderBy("event_date")
+    mood = F.col("sentiment_direction")
+    pairs = fact.select(
+        "symbol",
+        F.when(mood == config.POSITIVE_DAY, 1).when(mood == config.NEGATIVE_DAY, -1).otherwise(0).alias("position"),
+        F.col("close_price").alias("close"),
+        F.lead("close_price").over(w).alias("next_close"),
+        (F.lead("event_date").over(w) == F.date_add("event_date", 1)).alias("consecutive"),
+    ).filter("consecutive AND close > 0 AND next_close > 0")
+    ratio = F.col("next_close") / F.col("close")
+    return pairs.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        F.count_if(F.col("position") != 0).alias("trades"),
+        F.count_if(F.col("position") * (F.col("next_close") - F.col("close")) > 0).alias("wins"),
+        F.product(1 + F.col("position") * (ratio - 1)).alias("strategy_growth"),
+        F.product(ratio).alias("hold_growth"),
+    )
+
+
 def alignment_streaks(fact: DataFrame) -> DataFrame:
     """Longest run of consecutive aligned calendar days per ticker (gaps and islands)."""
     w = Window.partitionBy("symbol").orderBy("event_date")
@@ -473,6 +533,29 @@ def landed_at(landing_file: Column) -> Column:
     return F.to_timestamp(F.nullif(stamp, F.lit("")), "yyyyMMdd_HHmmss")
 
 
+def quality_trend(shaped: DataFrame, keys: Sequence[str], table_name: str, rules: Sequence[Rule]) -> DataFrame:
+    """Violations of warn rules per landing day, each key counted where it landed first.
+
+    ``shaped`` holds bronze columns and ``landing_file``. A key breaks a rule if any of its
+    records in its first landing file does.
+    """
+    broken = [F.max((~quality.holds(r)).cast("int")).alias(r.name) for r in rules]
+    per_file = shaped.groupBy(*keys, "landing_file").agg(*broken)
+    first = per_file.groupBy(*keys).agg(F.min(F.struct("landing_file", *[r.name for r in rules])).alias("first"))
+    counts = first.groupBy(F.to_date(landed_at(F.col("first.landing_file"))).alias("landing_day")).agg(
+        F.count(F.lit(1)).alias("checked"), *[F.sum(f"first.{r.name}").alias(r.name) for r in rules]
+    )
+    per_rule = F.array(*[F.struct(F.lit(r.name).alias("rule"), F.col(r.name).alias("violations")) for r in rules])
+    return counts.select("landing_day", "checked", F.inline(per_rule)).select(
+        "landing_day",
+        F.lit(table_name).alias("table_name"),
+        "rule",
+        "violations",
+        "checked",
+        (F.col("violations") / F.col("checked")).alias("violation_share"),
+    )
+
+
 def late_posts_report(landed_posts: DataFrame, threshold_hours: float = 24.0) -> DataFrame:
     at = landed_at(F.col("landing_file"))
     lag = pf.hours_between(at, F.col("created_utc"))

@@ -146,6 +146,16 @@ def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
+def silver_quality_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of newly landed posts and candles that break each warn rule, per landing day."""
+    keep = ("landing_file",)
+    posts = refine.shape_posts(refine.raw_posts(landed_posts(spark, tables_dir), keep), keep)
+    candles = refine.shape_prices(refine.raw_prices(landed_candles(spark, tables_dir), keep), keep)
+    return analytics.quality_trend(posts, ["post_id"], "bronze_posts", config.BRONZE_POSTS_RULES).unionByName(
+        analytics.quality_trend(candles, ["symbol", "timestamp"], "bronze_prices", config.BRONZE_PRICES_RULES)
+    )
+
+
 # ------------------------------------------------------------------ gold
 
 
@@ -215,6 +225,14 @@ def sentiment_price_correlation(spark: SparkSession, tables_dir: str) -> DataFra
     return analytics.sentiment_price_correlation(fact_frame(spark, tables_dir))
 
 
+def alignment_significance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.alignment_significance(fact_frame(spark, tables_dir))
+
+
+def sentiment_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.sentiment_backtest(fact_frame(spark, tables_dir))
+
+
 def alignment_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.alignment_streaks(fact_frame(spark, tables_dir))
 
