@@ -405,13 +405,13 @@ def keyword_symbol_coverage(silver_posts: DataFrame) -> DataFrame:
 
 def keyword_daily_mentions(forum_posts: DataFrame, coins: Sequence[tuple] = config.TRACKED_COINS) -> DataFrame:
     """Distinct posts (and communities) per tracked ticker and creation day whose
-    titles name one of its keywords; a post may count for several tickers."""
-    posts = distinct_posts(forum_posts, ["post_id", "subreddit", "title", "created_utc"])
+    titles name one of its keywords; a post may count for several tickers.
+
+    Titles are read where the posts are; only tickers of naming posts are shuffled."""
+    naming = forum_posts.withColumn("symbols", tf.mentioned_symbols(F.col("title"), coins)).filter(F.size("symbols") > 0)
+    posts = distinct_posts(naming, ["post_id", "subreddit", "symbols", "created_utc"])
     tagged = posts.select(
-        "post_id",
-        "subreddit",
-        F.to_date(F.timestamp_seconds("created_utc")).alias("day"),
-        F.explode(tf.mentioned_symbols(F.col("title"), coins)).alias("symbol"),
+        "subreddit", F.to_date(F.timestamp_seconds("created_utc")).alias("day"), F.explode("symbols").alias("symbol")
     )
     return tagged.groupBy("symbol", "day").agg(
         F.count(F.lit(1)).alias("posts"), F.count_distinct("subreddit").alias("communities")
@@ -446,9 +446,10 @@ def keyword_cooccurrence(forum_posts: DataFrame, coins: Sequence[tuple] = config
     The pairs come from the fixed ticker list (at most 28), counted in one
     aggregate; no per-post pair lists are built.
     """
-    posts = distinct_posts(forum_posts, ["post_id", "title"])
-    flags = {sym: tf.mentions(F.col("title"), kws) for sym, kws, *_ in coins}
-    syms = sorted(flags)
+    naming = forum_posts.withColumn("symbols", tf.mentioned_symbols(F.col("title"), coins)).filter(F.size("symbols") > 1)
+    posts = distinct_posts(naming, ["post_id", "symbols"])
+    syms = sorted(sym for sym, *_ in coins)
+    flags = {sym: F.array_contains("symbols", sym) for sym in syms}
     pairs = [(a, b) for i, a in enumerate(syms) for b in syms[i + 1 :]]
     counts = posts.agg(*[F.count_if(flags[a] & flags[b]).alias(f"{a}__{b}") for a, b in pairs])
     rows = F.array(

@@ -61,8 +61,8 @@ def collect_posts(
 ) -> DataFrame:
     """Landing records from fetched posts: newest ``limit`` per listed community, then
     the keyword filter and tag, typed to the landing schema."""
-    posts = distinct_posts(fetched, ["post_id", "subreddit", "title", "created_utc"])
-    chosen = newest_per_community(filter_communities(posts, communities), limit)
+    posts = distinct_posts(filter_communities(fetched, communities), ["post_id", "subreddit", "title", "created_utc"])
+    chosen = newest_per_community(posts, limit)
     kept = tag_keyword(filter_keywords(chosen, keywords), keywords)
     return kept.select(
         F.col("post_id").cast("string"),
