@@ -39,6 +39,13 @@ SIDE_WORDS = frozenset(
     "footer header login masthead menu modal nav navbar navigation newsletter notice pagination popup promo promoted related "
     "recommended replies search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Containers that are never beside the article, whatever their names say.
+WHOLE = frozenset("html body main article".split())
+#: Parts of names that tell what a container has or lacks, or name the head of an article.
+NO_SIGN = re.compile(
+    r"(?<![a-z])(?:no|not|has|with|without)[-_]\S+|[a-z]+[-_]+(?:open|closed|enabled|disabled)(?![a-z])"
+    r"|(?<![a-z])(?:article|entry|post|story)[-_]+header(?![a-z])"
+)
 ENOUGH = 0.7
 
 
@@ -82,10 +89,12 @@ def page_blocks(page: str) -> list[Block]:
                 opened += 1
                 label = " ".join(a or b or c for a, b, c in NAMED.findall(tag[4])).lower()
                 inside = any(s[0] in ("article", "main") for s in stack)
-                words = set(re.split(r"[^a-z]+", label))
+                words = set() if name in WHOLE else set(re.split(r"[^a-z]+", NO_SIGN.sub(" ", label)))
+                if inside:
+                    words.discard("header")
                 side = name in SIDE_TAGS or bool(words & SIDE_WORDS) or (name == "header" and not inside)
                 general = name + "".join("." + w for w in sorted(set(re.sub(r"\d+", "", label).split())))
-                stack.append((name, opened, general, stack[-1][3] or side))
+                stack.append((name, opened, general, name != "main" and (stack[-1][3] or side)))
     run.append(page[at:])
     close_block()
     return blocks

@@ -1,6 +1,7 @@
 """Page extraction, vector search and the fixity audit, on rows made up for the test."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from moodline.llm import page_text, pivot_search, warc_fixity
@@ -22,6 +23,30 @@ def test_main_text_of_pages(spark):
     assert (found[10], found[11], found[12]) == ("", "", "plain text on")
 
 
+def main_text(page):
+    blocks = page_text.page_blocks(page)
+    return page_text.text_at(blocks, page_text.best_container(blocks)[0])
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<html class="no-sidebar with-banner"><body><p>The whole article.</p></body></html>',
+        '<body class="no-sidebar"><p>The whole article.</p></body>',
+        '<body class="has-header-image has-sidebar search"><p>The whole article.</p></body>',
+        '<main class="main sidebar-left"><p>The whole article.</p></main>',
+        '<div class="sidebar-left"><main><p>The whole article.</p></main></div>',
+        '<article class="post comments-open"><p>The whole article.</p></article>',
+        '<div class="post comments-open layout-no-sidebar"><p>The whole article.</p></div>',
+        '<article><header class="entry-header"><h1>The whole</h1></header><p>article.</p></article>',
+        '<div class="post"><div class="post-header"><h1>The whole</h1></div><p>article.</p></div>',
+    ],
+)
+def test_names_of_the_layout_do_not_hide_the_article(page):
+    aside = '<div class="sidebar">Side</div><div class="comments"><article class="comment">Reply</article></div>'
+    assert main_text(page) == main_text(page + aside) == "The whole article."
+
+
 def test_search_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(pivot_search, "BLOCK", 100)
     random = np.random.default_rng(1)
