@@ -1,9 +1,9 @@
 """Main text of web pages by consensus of their host.
 
-Every page scores its containers and votes for the generalised path, tags with classes
-but without numbers, of the one that holds its text. Spark sums the votes of each host,
-and every page is then read again at its host's winning path. Pages that lack it fall
-back on their own best container.
+Every page votes for the generalised path, tags with classes but without numbers, of the
+innermost container that holds its whole article. Spark sums the votes of each host, and
+every page is then read again at its host's winning path. Pages of other templates, whose
+article is not all there, are read at their own container.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import re
 from dataclasses import dataclass
+from os.path import commonprefix
 
 import pandas as pd
 import pyarrow as pa
@@ -46,16 +47,21 @@ NO_SIGN = re.compile(
     r"(?<![a-z])(?:no|not|has|with|without)[-_]\S+|[a-z]+[-_]+(?:open|closed|enabled|disabled)(?![a-z])"
     r"|(?<![a-z])(?:article|entry|post|story)[-_]+header(?![a-z])"
 )
-ENOUGH = 0.7
+HEADINGS_AND_PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6".split())
+LETTER = re.compile(r"[^\W_]")
 
 
 @dataclass(frozen=True)
 class Block:
-    """A run of text with the containers around it: their numbers on the page and generalised names."""
+    """A run of text with the containers around it: their numbers on the page and generalised names.
+
+    ``prose`` is false for text that is all links, as in menus, outside headings and paragraphs.
+    """
 
     numbers: tuple[int, ...]
     names: tuple[str, ...]
     aside: bool
+    prose: bool
     text: str
 
 
@@ -65,22 +71,35 @@ def page_blocks(page: str) -> list[Block]:
     stack: list[tuple[str, int, str, bool]] = [("", 0, "", False)]
     run: list[str] = []
     at = opened = 0
+    linked = prose = flowing = False
+
+    def read_on(piece: str) -> None:
+        nonlocal prose
+        run.append(piece)
+        prose = prose or not linked and bool(LETTER.search(piece))
 
     def close_block() -> None:
+        nonlocal linked, prose
         text = " ".join(html.unescape("".join(run)).split())
         run.clear()
         if text:
             numbers, names = tuple(s[1] for s in stack), tuple(s[2] for s in stack)
-            blocks.append(Block(numbers, names, stack[-1][3], text))
+            blocks.append(Block(numbers, names, stack[-1][3], prose or flowing, text))
+        linked = prose = False
 
     for tag in MARKUP.finditer(page):
-        run.append(page[at : tag.start()])
+        read_on(page[at : tag.start()])
         at = tag.end()
         name = (tag[3] or "").lower()
-        if name in BLOCKS:
+        if name == "a":
+            linked = not tag[2] and "href" in tag[4].lower()
+        elif name in BLOCKS:
             close_block()
+            if name not in VOID:
+                flowing = name in HEADINGS_AND_PARAGRAPHS and not tag[2]
         elif name in CONTAINERS:
             close_block()
+            flowing = False
             if tag[2]:
                 depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
                 if depth:
@@ -95,26 +114,24 @@ def page_blocks(page: str) -> list[Block]:
                 side = name in SIDE_TAGS or bool(words & SIDE_WORDS) or (name == "header" and not inside)
                 general = name + "".join("." + w for w in sorted(set(re.sub(r"\d+", "", label).split())))
                 stack.append((name, opened, general, name != "main" and (stack[-1][3] or side)))
-    run.append(page[at:])
+    read_on(page[at:])
     close_block()
     return blocks
 
 
+def article_blocks(blocks: list[Block]) -> list[Block]:
+    """Blocks beside no side container, without bare links unless there is nothing else."""
+    shown = [b for b in blocks if not b.aside]
+    return [b for b in shown if b.prose] or shown
+
+
 def best_container(blocks: list[Block]) -> tuple[str, int]:
-    """Path of the innermost container with most of the page's text beside none of the side containers, and its letters."""
-    held: dict[int, int] = {}
-    paths: dict[int, tuple[str, ...]] = {}
-    total = 0
-    for b in blocks:
-        if not b.aside:
-            total += len(b.text)
-            for depth, number in enumerate(b.numbers):
-                held[number] = held.get(number, 0) + len(b.text)
-                paths[number] = b.names[: depth + 1]
-    if not total:
+    """Path of the innermost container that holds all of the page's article, and the article's letters."""
+    article = article_blocks(blocks)
+    if not article:
         return "", 0
-    best = max((n for n in held if held[n] >= ENOUGH * total), key=lambda n: (len(paths[n]), n))
-    return "/".join(paths[best]), held[best]
+    depth = len(commonprefix([b.numbers for b in article]))
+    return "/".join(article[0].names[:depth]), sum(len(b.text) for b in article)
 
 
 def text_at(blocks: list[Block], path: str) -> str:
@@ -123,6 +140,14 @@ def text_at(blocks: list[Block], path: str) -> str:
     return " ".join(b.text for b in blocks if not b.aside and b.names[: len(names)] == names)
 
 
+def main_text(blocks: list[Block], path: str) -> str:
+    """Text at the host's ``path`` if the page has its whole article there, else at the page's own container."""
+    names = tuple(path.split("/"))
+    if not path or any(b.names[: len(names)] != names for b in article_blocks(blocks)):
+        path = best_container(blocks)[0]
+    return text_at(blocks, path)
+
+
 def host_of(url: Column) -> Column:
     """Host of an address in lower case; an empty text where there is none."""
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.\-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
@@ -146,11 +171,7 @@ def extract(pages: DataFrame, key: str = "page_id", url: str = "url", page: str
 
     @F.pandas_udf("string")
     def read(texts: pd.Series, paths: pd.Series) -> pd.Series:
-        out = []
-        for t, path in zip(texts, paths):
-            blocks = page_blocks(t)
-            out.append((text_at(blocks, path) if path else "") or text_at(blocks, best_container(blocks)[0]))
-        return pd.Series(out, dtype=object)
+        return pd.Series([main_text(page_blocks(t), path) for t, path in zip(texts, paths)], dtype=object)
 
     # The table of winners has a row per host: Spark broadcasts it while small and else splits large hosts.
     text = read(F.coalesce("_page", F.lit("")), F.coalesce("_path", F.lit("")))

@@ -23,9 +23,22 @@ def test_main_text_of_pages(spark):
     assert (found[10], found[11], found[12]) == ("", "", "plain text on")
 
 
+def test_whole_articles_of_a_host_with_several_templates(spark):
+    body = "A long article with many words in it. " * 20
+    menu = '<div><a href="/">Home</a> | <a href="/news">News</a></div>'
+    pages = {
+        **{n: (f'<body>{menu}<div class="body"><p>{body}{n}</p></div></body>', f"{body}{n}") for n in range(5)},
+        10: (f'<body>{menu}<div class="post"><h1>Head</h1><div>Lead.</div><div class="body"><p>{body}</p></div></div></body>', f"Head Lead. {body.strip()}"),
+        11: (f'<body>{menu}<h1><a href="/11">Head</a></h1><div class="body"><p>A box.</p></div><section><p>{body}</p></section></body>', None),
+    }
+    rows = [(n, f"http://host.example/{n}", page) for n, (page, _) in pages.items()]
+    found = {r.page_id: r.text for r in page_text.extract(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert {n: found[n] for n in pages if n != 11} == {n: text for n, (_, text) in pages.items() if n != 11}
+    assert found[11].endswith(f"Head A box. {body.strip()}")
+
+
 def main_text(page):
-    blocks = page_text.page_blocks(page)
-    return page_text.text_at(blocks, page_text.best_container(blocks)[0])
+    return page_text.main_text(page_text.page_blocks(page), "")
 
 
 @pytest.mark.parametrize(
