@@ -20,19 +20,24 @@ from pyspark.sql import functions as F
 
 from moodline.llm.batches import map_text
 
-#: Comments, declarations, elements whose content is never text, and tags.
-MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
-    r"|<(script|style|title|noscript|template|textarea|select|button|svg|iframe|object)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"""|<(/?)([a-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^>"'])*)>""",
-    re.S | re.I,
-)
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 CONTAINERS = frozenset(
     "html body main article section div nav header footer aside form ul ol li dl table tbody tr td th blockquote figure details center".split()
 )
 BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 br hr pre dt dd figcaption caption summary address".split())
 VOID = frozenset(("br", "hr"))
+ATTRIBUTES = r"""(?:"[^"]*"|'[^']*'|[^>"'])*"""
+#: Comments, declarations, elements whose content is never text, and tags. An icon may close
+#: itself. A control or icon without an end of its own ends at the next block or container.
+MARKUP = re.compile(
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>"
+    r"|<(script|style|title|noscript|template|textarea|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    rf"|<svg\b{ATTRIBUTES}/>"
+    rf"|<(select|button|svg|object)\b{ATTRIBUTES}>"
+    rf"(?:[^<]*+(?:<(?!/?\2\b)[^<]*+)*+</\2\s*>|.*?(?:</\2\s*>|(?=</?(?:{'|'.join(sorted(CONTAINERS | BLOCKS))})\b)|\Z))"
+    rf"|<(/?)([a-z][^\s/>]*)({ATTRIBUTES})>",
+    re.S | re.I,
+)
 #: Containers that never hold the article, by tag and by a word of their class, id or role.
 SIDE_TAGS = frozenset("nav footer aside form".split())
 SIDE_WORDS = frozenset(
@@ -90,23 +95,23 @@ def page_blocks(page: str) -> list[Block]:
     for tag in MARKUP.finditer(page):
         read_on(page[at : tag.start()])
         at = tag.end()
-        name = (tag[3] or "").lower()
+        name = (tag[4] or "").lower()
         if name == "a":
-            linked = not tag[2] and "href" in tag[4].lower()
+            linked = not tag[3] and "href" in tag[5].lower()
         elif name in BLOCKS:
             close_block()
             if name not in VOID:
-                flowing = name in HEADINGS_AND_PARAGRAPHS and not tag[2]
+                flowing = name in HEADINGS_AND_PARAGRAPHS and not tag[3]
         elif name in CONTAINERS:
             close_block()
             flowing = False
-            if tag[2]:
+            if tag[3]:
                 depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
                 if depth:
                     del stack[depth:]
             else:
                 opened += 1
-                label = " ".join(a or b or c for a, b, c in NAMED.findall(tag[4])).lower()
+                label = " ".join(a or b or c for a, b, c in NAMED.findall(tag[5])).lower()
                 inside = any(s[0] in ("article", "main") for s in stack)
                 words = set() if name in WHOLE else set(re.split(r"[^a-z]+", NO_SIGN.sub(" ", label)))
                 if inside:

@@ -60,6 +60,25 @@ def test_names_of_the_layout_do_not_hide_the_article(page):
     assert main_text(page) == main_text(page + aside) == "The whole article."
 
 
+@pytest.mark.parametrize(
+    "icon",
+    [
+        '<svg class="icon"/>',
+        '<svg data-a="1>0" />',
+        "<svg><path d=''/>",
+        "<svg><title>Icon</title><path/></svg>",
+        "<button>Menu",
+        "<button><div>Menu</div></button>",
+        "<select><option>One<option>Two",
+        '<object data="film">Film',
+    ],
+)
+def test_icons_and_controls_do_not_swallow_the_article(icon):
+    page = f"<body><div>{icon}</div><p>The whole</p><p>article.</p><div>{icon}</div><p>Its end.</p><button>Send</button><svg></svg></body>"
+    assert main_text(page) == "The whole article. Its end."
+    assert main_text('<p>The <svg width="1"/>whole article.</p>') == "The whole article."
+
+
 def test_search_equals_brute_force(spark, monkeypatch):
     monkeypatch.setattr(pivot_search, "BLOCK", 100)
     random = np.random.default_rng(1)
