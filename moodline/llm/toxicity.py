@@ -40,11 +40,15 @@ DROP_SIGN_COST = 5.0
 DROP_REPEAT_COST = 0.7
 
 SIGNS = re.escape("".join(LOOKALIKES))
+PUNCTUATION = "".join(c for c in LOOKALIKES if not c.isalnum())  # at the ends of a word it may be just that
 #: What a token in lower case looks like if it may be a disguise: a look-alike beside a letter,
 #: a letter three times, or single letters with signs between them.
-DISGUISED = re.compile(rf"[^\W\d_][{SIGNS}]|[{SIGNS}][^\W\d_]|([^\W\d_])\1\1|(?<![^\W_])[^\W_][^\w\s][^\W_](?![^\W_])")
-#: Four or more single signs with spaces between them.
-SPACED = re.compile(r"(?<!\S)\S(?: \S){3,}(?!\S)")
+DISGUISED = re.compile(rf"[^\W\d_][{SIGNS}]|[{SIGNS}][^\W\d_]|([^\W\d_])\1\1|(?<![^\W_])[^\W_](?:[^\w\s]|_)+[^\W_](?![^\W_])")
+#: Letters with signs between them, and doubled ones: both are common in honest words too.
+SPLIT = re.compile(r"[^\W\d_](?:[^\w\s]|_)+[^\W\d_]")
+DOUBLED = re.compile(r"([^\W\d_])\1")
+#: Four or more single signs with spaces between them, and punctuation at either end.
+SPACED = re.compile(r"(?<!\S)[^\w\s]*\S(?: \S){3,}[^\w\s]*(?!\S)")
 GAP = "\u2423"  # stands for such a space, which may end a word or not
 LONGEST_SPAN = 64
 WORD = re.compile(r"[^\W\d_]{3,}")
@@ -120,6 +124,7 @@ def restore_span(span: str, model: list[list[list[float]]]) -> str:
 class Reader(dict):
     """The words of whole texts in lower case, disguised ones restored.
 
+    Split words and those with doubled letters count both as written and as restored.
     Each distinct token is read once and remembered, up to a bound.
     """
 
@@ -130,10 +135,13 @@ class Reader(dict):
     def __missing__(self, token: str) -> tuple[str, ...]:
         if len(self) > CACHED_WORDS:
             self.clear()
-        plain = token
-        if GAP in token or DISGUISED.search(token):
-            plain = " ".join(restore_span(token[i : i + LONGEST_SPAN], self._model) for i in range(0, len(token), LONGEST_SPAN))
-        words = self[token] = tuple(WORD.findall(plain))
+        disguised, split = GAP in token or DISGUISED.search(token), SPLIT.search(token)
+        found = [] if disguised and not split else WORD.findall(token)
+        if disguised or split or DOUBLED.search(token):
+            for span in {token, token.strip(PUNCTUATION)}:
+                restored = " ".join(restore_span(span[i : i + LONGEST_SPAN], self._model) for i in range(0, len(span), LONGEST_SPAN))
+                found += WORD.findall(restored)
+        words = self[token] = tuple(found)
         return words
 
     def words(self, text: str) -> set[str]:

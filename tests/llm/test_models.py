@@ -54,6 +54,20 @@ def test_toxicity_of_held_out_and_disguised_texts(spark, make_docs):
     assert all(scores[i] < 0.3 for i in (2000, 2001, 2002, 3000))
 
 
+def test_disguised_words_at_the_end_of_a_sentence(spark, make_docs):
+    docs, labels = corpus("toxic")
+    word = ABUSE[0]
+    spaced, doubled = " ".join(word), "".join(c + c for c in word)
+    forms = [spaced, f'"{spaced}"', f"({spaced})", "_".join(word), doubled, "grumble-fink", "grum_blefink", "grummblefink"]
+    ended = [f"river stone {form}{end}" for form in forms for end in ("", ".", "!", "?!", ",")]
+    clean = ["river-stone.", "a b c d.", '"r i v e r"!', "letter_window", "summer!"]
+    frame = make_docs([*docs, *((1000 + i, t) for i, t in enumerate(ended)), *((2000 + i, t) for i, t in enumerate(clean))])
+    model = toxicity.train(frame, spark.createDataFrame(labels, "doc_id bigint, toxic int"))
+    scores = {r[0]: r[1] for r in frame.select("doc_id", toxicity.toxicity_score(frame, model)).collect()}
+    assert [t for i, t in enumerate(ended) if scores[1000 + i] < 0.3] == []
+    assert [t for i, t in enumerate(clean) if scores[2000 + i] >= 0.3] == []
+
+
 def test_copies_of_a_toxic_text_do_not_make_its_plain_words_toxic(spark, make_docs):
     docs, labels = corpus("toxic")
     copies = [(1000 + i, f"lantern meadow {ABUSE[0]} harbour {WORDS[i % 10]}") for i in range(60)]
