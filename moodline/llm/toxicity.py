@@ -50,7 +50,10 @@ DOUBLED = re.compile(r"([^\W\d_])\1")
 #: Four or more single signs with spaces between them, and punctuation at either end.
 SPACED = re.compile(r"(?<!\S)[^\w\s]*\S(?: \S){3,}[^\w\s]*(?!\S)")
 GAP = "\u2423"  # stands for such a space, which may end a word or not
-LONGEST_SPAN = 64
+#: What a sign of a span may be read as, with the letter's code and the cost.
+READINGS = {c: [(c, code, 0.0)] for c, code in CODE.items()}
+READINGS |= {sign: [(c, CODE[c], SUBSTITUTE_COST) for c in letters] for sign, letters in LOOKALIKES.items()}
+READINGS[GAP] = [(" ", 0, 0.0)]
 WORD = re.compile(r"[^\W\d_]{3,}")
 BEGINNINGS = (4, 5, 6, 7)
 
@@ -94,31 +97,33 @@ def character_model(df: DataFrame, text: str = "text") -> np.ndarray:
 
 
 def restore_span(span: str, model: list[list[list[float]]]) -> str:
-    """The likeliest word behind a disguised one: the best path through its lattice of letters."""
-    paths: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
+    """The likeliest words behind a disguised span: the best path through its lattice of letters.
+
+    A path is known by its last two letters; each letter points back to the one before it, so
+    that time and memory grow with the length of the span only.
+    """
+    paths: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
     last = ""
     for sign in span:
-        readings = [(sign, 0.0)] if sign in CODE else []
-        readings += [(c, -SUBSTITUTE_COST) for c in LOOKALIKES.get(sign, "")]
-        if sign == GAP:
-            readings = [(" ", 0.0)]
-        step: dict[tuple[int, int], tuple[float, str]] = {}
+        readings = READINGS.get(sign, ())
+        drop = None if sign in CODE else DROP_SIGN_COST if sign in LOOKALIKES else 0.0
+        step: dict[tuple[int, int], tuple[float, tuple | None]] = {}
         for (a, b), (score, word) in paths.items():
-            for letter, cost in readings:
-                code = CODE.get(letter, 0)
-                total = score + cost + model[a][b][code]
-                if total > step.get((b, code), (-math.inf,))[0]:
-                    step[b, code] = (total, word + letter)
-            if sign == last and word:  # what is repeated may be said once
-                total = score - DROP_REPEAT_COST
-            elif sign not in CODE:
-                total = score - (DROP_SIGN_COST if sign in LOOKALIKES else 0.0)
-            else:
-                continue
-            if total > step.get((a, b), (-math.inf,))[0]:
-                step[a, b] = (total, word)
+            following = model[a][b]
+            for letter, code, cost in readings:
+                total = score - cost + following[code]
+                if (b, code) not in step or total > step[b, code][0]:
+                    step[b, code] = (total, (letter, word))
+            cost = DROP_REPEAT_COST if sign == last and word else drop  # what is repeated may be said once
+            if cost is not None and ((a, b) not in step or score - cost > step[a, b][0]):
+                step[a, b] = (score - cost, word)
         paths, last = step, last if sign == GAP else sign
-    return max((score + model[a][b][0], word) for (a, b), (score, word) in paths.items())[1]
+    word = max(((score + model[a][b][0], word) for (a, b), (score, word) in paths.items()), key=lambda path: path[0])[1]
+    letters = []
+    while word:
+        letter, word = word
+        letters.append(letter)
+    return "".join(reversed(letters))
 
 
 class Reader(dict):
@@ -139,8 +144,7 @@ class Reader(dict):
         found = [] if disguised and not split else WORD.findall(token)
         if disguised or split or DOUBLED.search(token):
             for span in {token, token.strip(PUNCTUATION)}:
-                restored = " ".join(restore_span(span[i : i + LONGEST_SPAN], self._model) for i in range(0, len(span), LONGEST_SPAN))
-                found += WORD.findall(restored)
+                found += WORD.findall(restore_span(span, self._model))
         words = self[token] = tuple(found)
         return words
 

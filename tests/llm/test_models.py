@@ -68,6 +68,15 @@ def test_disguised_words_at_the_end_of_a_sentence(spark, make_docs):
     assert [t for i, t in enumerate(clean) if scores[2000 + i] >= 0.3] == []
 
 
+def test_words_anywhere_in_a_long_spaced_text(spark, make_docs):
+    docs, _ = corpus("toxic")
+    reader = toxicity.Reader(toxicity.character_model(make_docs(docs)))
+    for before in range(40):
+        spaced = " ".join("x" * (before % 4) + "river" * (before // 4) + ABUSE[0] + "stone" * 10)
+        assert any(ABUSE[0] in word for word in reader.words(spaced)), before
+    assert len("".join(reader.words(" ".join("riverstone" * 20_000)))) >= 10
+
+
 def test_copies_of_a_toxic_text_do_not_make_its_plain_words_toxic(spark, make_docs):
     docs, labels = corpus("toxic")
     copies = [(1000 + i, f"lantern meadow {ABUSE[0]} harbour {WORDS[i % 10]}") for i in range(60)]
