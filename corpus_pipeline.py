@@ -19,9 +19,23 @@ SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 
 
-def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """Documents less those whose doc_id is in ``dropped``."""
-    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+def distinct_rows(docs: DataFrame) -> DataFrame:
+    """Documents with a ``row_key`` of their own each; of rows with equal doc_id and text one stays.
+
+    The key is the doc_id where that names one row, else a hash of doc_id and text.
+    """
+    shared = docs.groupBy("doc_id").count().filter("count > 1 OR doc_id IS NULL").select(F.col("doc_id").alias("shared_id"))
+    if shared.isEmpty():
+        return docs.withColumn("row_key", F.col("doc_id"))
+    same = docs["doc_id"].eqNullSafe(shared["shared_id"])
+    text_key = F.xxhash64("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256))
+    repeated = docs.join(shared, same, "left_semi").withColumn("row_key", text_key).dropDuplicates(["row_key"])
+    return docs.join(shared, same, "left_anti").withColumn("row_key", F.col("doc_id")).unionByName(repeated)
+
+
+def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Documents of ``distinct_rows`` less those whose key is in ``dropped``."""
+    return rows.join(dropped.select("row_key"), "row_key", "left_anti").drop("row_key")
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,13 +52,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each text."""
-    return without(docs, chunk_recipes.find_duplicates(docs).filter("NOT kept"))
+    rows = distinct_rows(docs)
+    return without(rows, chunk_recipes.find_duplicates(rows, "row_key").filter("NOT kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group linked by shared five-word shingles."""
-    groups = ngram_join.linked_groups(docs, words=SHINGLE_WORDS, percent=SIMILAR_PERCENT)
-    return without(docs, groups.filter("component_id <> doc_id"))
+    rows = distinct_rows(docs)
+    groups = ngram_join.linked_groups(rows, "row_key", words=SHINGLE_WORDS, percent=SIMILAR_PERCENT)
+    return without(rows, groups.filter("component_id <> row_key"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
