@@ -38,7 +38,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("part"),
         F.monotonically_increasing_id().alias("place"),
         F.octet_length(body).cast("bigint").alias("length"),
-        F.nullif(F.regexp_extract(F.substring("value", 1, 4096), r"(?i)WARC-Record-ID:\s*(\S+)", 1), F.lit("")).alias("record_id"),
+        F.nullif(F.regexp_extract(F.substring_index("value", RECORD_END, 1), r"(?i)WARC-Record-ID:\s*(\S+)", 1), F.lit("")).alias("record_id"),
         F.sha2(body, 256).alias("digest"),
         F.when(closed, F.sha2(F.left(body, F.length(body) - len(RECORD_END)), 256)).alias("closed"),
     )

@@ -113,3 +113,11 @@ def test_audit_finds_damaged_records(spark, tmp_path):
     del damaged[59]
     found = {(r.record_id, r.state) for r in warc_fixity.audit(whole, write("second", damaged)).collect()}
     assert found == {("<r:7>", "changed"), ("<r:40>", "changed"), ("<r:59>", "missing")}
+
+
+def test_record_id_after_a_very_long_address(spark, tmp_path):
+    head = f"WARC/1.0\r\nWARC-Target-URI: http://host.example/{'a' * 9000}\r\n"
+    records = [f"{head}WARC-Record-ID: <r:1>\r\n\r\npage", f"{head}Content-Length: 22\r\n\r\nWARC-Record-ID: <r:2>\r\n"]
+    (tmp_path / "a.warc").write_bytes("".join(r + warc_fixity.RECORD_END for r in records).encode())
+    found = warc_fixity.read_records(spark, str(tmp_path)).orderBy("offset").collect()
+    assert [r.record_id for r in found] == ["<r:1>", None]
