@@ -42,14 +42,21 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(body, 256).alias("digest"),
         F.when(closed, F.sha2(F.left(body, F.length(body) - len(RECORD_END)), 256)).alias("closed"),
     )
-    # Within a part of a file rows are read in order; earlier parts of the file lie before them.
-    order = Window.partitionBy("file").orderBy("part", "place")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    last = F.lead("place").over(order).isNull() & F.col("closed").isNotNull()
+    # Parts of a file are summed up first, so that each task orders the records of its parts only.
     frame = len(VERSION + RECORD_END)
-    return raw.select(
+    parts = Window.partitionBy("file").orderBy("part")
+    starts = raw.groupBy("file", "part").agg(F.sum(F.col("length") + frame).alias("bytes")).select(
+        "file",
+        "part",
+        F.coalesce(F.sum("bytes").over(parts.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("start"),
+        F.lead("part").over(parts).isNull().alias("final"),
+    )
+    order = Window.partitionBy("file", "part").orderBy("place")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    last = F.col("final") & F.lead("place").over(order).isNull() & F.col("closed").isNotNull()
+    return raw.join(starts, ["file", "part"]).select(
         "file",
-        F.coalesce(F.sum(F.col("length") + frame).over(before), F.lit(0)).alias("offset"),
+        (F.col("start") + F.coalesce(F.sum(F.col("length") + frame).over(before), F.lit(0))).alias("offset"),
         (F.col("length") + F.when(last, len(VERSION)).otherwise(frame)).alias("length"),
         "record_id",
         F.when(last, F.col("closed")).otherwise(F.col("digest")).alias("digest"),

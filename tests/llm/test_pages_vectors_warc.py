@@ -1,5 +1,7 @@
 """Page extraction, vector search and the fixity audit, on rows made up for the test."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -121,3 +123,18 @@ def test_record_id_after_a_very_long_address(spark, tmp_path):
     (tmp_path / "a.warc").write_bytes("".join(r + warc_fixity.RECORD_END for r in records).encode())
     found = warc_fixity.read_records(spark, str(tmp_path)).orderBy("offset").collect()
     assert [r.record_id for r in found] == ["<r:1>", None]
+
+
+def test_offsets_in_a_file_read_in_parts(spark, tmp_path):
+    records = [f"WARC/1.0\r\nWARC-Record-ID: <r:{i}>\r\n\r\n{'x' * (i * 37 % 500)}{warc_fixity.RECORD_END}" for i in range(300)]
+    (tmp_path / "a.warc").write_bytes("".join(records).encode())
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        read = warc_fixity.read_records(spark, str(tmp_path))
+        found = [(r.offset, r.length, r.record_id) for r in read.orderBy("offset").collect()]
+        plan = read._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert found == [(sum(map(len, records[:i])), len(r), f"<r:{i}>") for i, r in enumerate(records)]
+    assert "place#" in plan and not re.search(r"part#\w+ ASC[^\]]*place#", plan)  # no task orders all records of a file
