@@ -12,23 +12,32 @@ from pyspark.sql import DataFrame, SparkSession
 SLICE_BYTES = 4 << 20
 
 
+def _slices(batch: pa.RecordBatch, sizes: pa.Array, limit: int) -> Iterator[pa.RecordBatch]:
+    part = np.cumsum(pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False), dtype=np.int64) // limit
+    cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows] if len(part) else []
+    for start, end in zip(cuts, cuts[1:]):
+        if end > start:
+            yield batch.slice(start, end - start)
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``limit`` bytes of ``column`` (one row at least)."""
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-        part = np.cumsum(sizes, dtype=np.int64) // limit
-        cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows] if len(part) else []
-        for start, end in zip(cuts, cuts[1:]):
-            if end > start:
-                yield batch.slice(start, end - start)
+        yield from _slices(batch, pc.binary_length(batch.column(column)), limit)
 
 
-def map_text(
-    df: DataFrame, column: str, work: Callable[[list[str]], list[pa.Array]], fields: str, keep: tuple[str, ...], limit: int = SLICE_BYTES
+def list_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds about ``limit`` elements of the lists in ``column`` (one row at least)."""
+    for batch in batches:
+        yield from _slices(batch, pc.list_value_length(batch.column(column)), limit)
+
+
+def map_text_arrays(
+    df: DataFrame, column: str, work: Callable[[pa.Array], list[pa.Array]], fields: str, keep: tuple[str, ...], limit: int = SLICE_BYTES
 ) -> DataFrame:
     """Add columns computed from whole texts in bounded batches.
 
-    ``work`` gets a list of texts (NULL as empty) and returns one Arrow array per
+    ``work`` gets an array of texts (NULL as empty) and returns one Arrow array per
     field of the DDL string ``fields``. The result has the columns ``keep`` of ``df``,
     then the new ones; any other column of ``df`` is left behind, so its name cannot clash.
     """
@@ -38,13 +47,20 @@ def map_text(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "_text", limit):
-            texts = pc.fill_null(batch.column("_text"), "").to_pylist()
+            texts = pc.fill_null(batch.column("_text"), "")
             columns = [batch.column(c) for c in keep]
             yield pa.RecordBatch.from_arrays([*columns, *work(texts)], names=[*keep, *names])
 
     return df.select(*keep, df[column].alias("_text")).mapInArrow(run, schema)
 
 
+def map_text(
+    df: DataFrame, column: str, work: Callable[[list[str]], list[pa.Array]], fields: str, keep: tuple[str, ...], limit: int = SLICE_BYTES
+) -> DataFrame:
+    """As ``map_text_arrays``, for ``work`` that takes a list of texts."""
+    return map_text_arrays(df, column, lambda texts: work(texts.to_pylist()), fields, keep, limit)
+
+
 def ship_file(spark: SparkSession, path: str):
     """Broadcast the bytes of a small local file, such as a vocabulary, to the tasks."""
     with open(path, "rb") as f:

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from moodline.llm.batches import map_text, ship_file
+from moodline.llm.batches import list_slices, map_text_arrays, ship_file
 from moodline.llm.word_cache import WordCache, gather
 
 #: How byte-level tokenizers cut a text before merging: contractions, letters, digits, signs, white space.
@@ -27,6 +27,9 @@ WORDS = regex.compile(
 )
 #: White space that a cut at single spaces would divide differently from WORDS.
 LONG_GAP = re.compile(r"\s\s(?:\s|\Z)")
+#: Bytes of text, or numbers of ids, that a task works on at a time.
+SLICE_BYTES = 2 << 20
+SLICE_IDS = 1 << 19
 NO_PAIR = np.iinfo(np.int32).max
 
 
@@ -138,18 +141,34 @@ class BytePairs:
         return ids, np.diff(ends[np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)])
 
     def split(self, text: str) -> list[str]:
-        """Cut a text into parts that encode on their own.
-
-        A part after a single space stands without it; any other part is marked by a
-        leading space. Texts with long gaps are cut into words at once.
-        """
+        """Cut a text that ``is_odd`` into parts that encode on their own, each marked by a leading space."""
         if self.special_split and (pieces := self.special_split.split(text))[1:]:
             return [part for piece in pieces if piece for part in ([" " + piece] if piece in self.special else self.split(piece))]
-        if LONG_GAP.search(text):
-            return [" " + word for word in WORDS.findall(text)]
-        parts = text.split(" ")
-        parts[0] = " " + parts[0]
-        return parts
+        return [" " + word for word in WORDS.findall(text)]
+
+    def is_odd(self, text: str) -> bool:
+        """Whether a text cannot be cut at single spaces: it names a special token or has a long gap."""
+        return bool(LONG_GAP.search(text) or self.special_split and self.special_split.search(text))
+
+    def parts(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """Parts of all texts that encode on their own; where each text's parts start, and their number.
+
+        A part after a single space stands without it; any other part is marked by a leading space.
+        """
+        odd = [self.split(t) if self.is_odd(t) else None for t in texts.to_pylist()]
+        plain = pc.if_else(pa.array([o is None for o in odd], pa.bool_()), texts, "")
+        cut = pc.split_pattern(plain, " ")
+        words, offsets = cut.flatten(), cut.offsets.to_numpy() - cut.offsets[0].as_py()
+        first = np.zeros(len(words), bool)
+        first[offsets[:-1]] = True
+        words = pc.replace_with_mask(words, pa.array(first), pc.binary_join_element_wise("", words.filter(pa.array(first)), " "))
+        starts, counts = offsets[:-1].astype(np.int64), np.diff(offsets).astype(np.int64)
+        more: list[str] = []
+        for i, parts in enumerate(odd):
+            if parts is not None:
+                starts[i], counts[i] = len(words) + len(more), len(parts)
+                more += parts
+        return pa.concat_arrays([words, pa.array(more, words.type)]), starts, counts
 
     def decode(self, ids: np.ndarray, ends: np.ndarray) -> pa.Array:
         """Texts of id lists that end at ``ends``; unknown ids are passed over, broken UTF-8 reads U+FFFD."""
@@ -166,31 +185,32 @@ class BytePairs:
 
 
 @lru_cache(maxsize=2)
-def _vocabulary(data: bytes) -> tuple[BytePairs, WordCache]:
-    pairs = BytePairs(data)
-    return pairs, WordCache(pairs._encode_parts)
+def _vocabulary(data: bytes) -> BytePairs:
+    return BytePairs(data)
 
 
-def encode(df: DataFrame, vocabulary: str, text: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+def encode(
+    df: DataFrame, vocabulary: str, text: str = "text", keep: tuple[str, ...] = ("doc_id",), with_decoded: bool = False
+) -> DataFrame:
     """Columns ``keep`` and ``token_ids array<int>`` of every whole text.
 
     Equals the tokenizers library without added special tokens; their strings inside a
     text give their ids. NULL and empty texts give an empty list. One row per input row.
+    ``with_decoded`` adds what ``decode`` makes of the ids, without sending them to another worker.
     """
     shipped = ship_file(df.sparkSession, vocabulary)
+    caches: list[WordCache] = []  # every task unpickles its own empty list
 
-    def work(texts: list[str]) -> list[pa.Array]:
-        pairs, cache = _vocabulary(shipped.value)
-        words: list[str] = []
-        ends = []
-        for t in texts:
-            if t:
-                words += pairs.split(t)
-            ends.append(len(words))
-        ids, lengths = cache.ids(words, ends)
-        return [pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), ids)]
+    def work(texts: pa.Array) -> list[pa.Array]:
+        pairs = _vocabulary(shipped.value)
+        if not caches:
+            caches.append(WordCache(pairs._encode_parts))
+        ids, lengths = caches[0].ids(*pairs.parts(texts))
+        ends = np.cumsum(lengths)
+        lists = pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), ids)
+        return [lists, pairs.decode(ids, ends)] if with_decoded else [lists]
 
-    return map_text(df, text, work, "token_ids array<int>", keep)
+    return map_text_arrays(df, text, work, "token_ids array<int>" + ", decoded string" * with_decoded, keep, SLICE_BYTES)
 
 
 def decode(df: DataFrame, vocabulary: str, keep: tuple[str, ...] = ("doc_id", "token_ids")) -> DataFrame:
@@ -199,8 +219,8 @@ def decode(df: DataFrame, vocabulary: str, keep: tuple[str, ...] = ("doc_id", "t
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.select(*keep).schema) + ", decoded string"
 
     def run(batches):
-        pairs, _ = _vocabulary(shipped.value)
-        for batch in batches:
+        pairs = _vocabulary(shipped.value)
+        for batch in list_slices(batches, "_ids", SLICE_IDS):
             lists = batch.column("_ids")
             ends = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
             ids = pc.fill_null(lists.flatten(), -1).to_numpy(zero_copy_only=False)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import unicodedata
 import zlib
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
@@ -55,7 +56,7 @@ def normalized_words(text: str) -> list[str]:
 
 
 @lru_cache(maxsize=2)
-def _encoder(vocabulary: bytes) -> WordCache:
+def _encoder(vocabulary: bytes) -> Callable[[list[str]], tuple[np.ndarray, np.ndarray]]:
     """Ids as the tokenizers library gives them; the library itself encodes batches that name special tokens."""
     tokenizer = Tokenizer.from_buffer(vocabulary)
     tokenizer.no_truncation()
@@ -75,7 +76,7 @@ def _encoder(vocabulary: bytes) -> WordCache:
         ends = np.concatenate([[0], np.cumsum(list(map(len, words)))]).astype(np.int64)
         return gather(ids, starts[order], lengths[order]), np.diff(total[ends])
 
-    return WordCache(encode)
+    return encode
 
 
 def token_pieces(
@@ -93,13 +94,11 @@ def token_pieces(
     names = [key, "start", "length", "ids_crc32", "doc_tokens", *["token_ids"] * with_ids]
 
     def run(batches):
-        cache = _encoder(shipped.value)
+        cache = WordCache(_encoder(shipped.value))
         for batch in text_slices(batches, "_text"):
-            words, ends = [], []
-            for t in pc.fill_null(batch.column("_text"), "").to_pylist():
-                words += t.split(" ")
-                ends.append(len(words))
-            ids, lengths = cache.ids(words, ends)
+            words = pc.split_pattern(pc.fill_null(batch.column("_text"), ""), " ")
+            starts = words.offsets.to_numpy()[:-1] - words.offsets[0].as_py()
+            ids, lengths = cache.ids(words.flatten(), starts, words.value_lengths().to_numpy())
             ends = np.cumsum(lengths)
             rows: list[list] = [[] for _ in range(6)]
             for i, (begin, end) in enumerate(zip(ends - lengths, ends)):

@@ -40,8 +40,8 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text that they decode to."""
-    vocabulary = tokenizer_file("byte_bpe_50k.json")
-    decoded = byte_pairs.decode(byte_pairs.encode(table(spark, tables_dir, "documents"), vocabulary), vocabulary)
+    documents = table(spark, tables_dir, "documents")
+    decoded = byte_pairs.encode(documents, tokenizer_file("byte_bpe_50k.json"), with_decoded=True)
     return decoded.select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),

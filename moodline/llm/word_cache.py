@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 
-MAX_WORDS = 1_200_000
+MAX_WORDS = 600_000
 
 
 def gather(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Concatenate the slices ``flat[start : start + length]``."""
     ends = np.cumsum(lengths)
     total = int(ends[-1]) if len(ends) else 0
-    return flat[np.repeat(starts - (ends - lengths), lengths) + np.arange(total)]
+    small = np.int32 if max(total, len(flat)) < 1 << 31 else np.int64  # half the memory of an index for each element
+    places = np.repeat((starts - (ends - lengths)).astype(small), lengths)
+    places += np.arange(total, dtype=small)
+    return flat[places]
 
 
 class WordCache:
@@ -21,7 +25,8 @@ class WordCache:
 
     ``encode`` takes a list of words and returns all their ids in one array and the
     number of ids of each word. The cache starts anew beyond ``max_words`` words, so
-    its memory is bounded whatever the corpus holds.
+    its memory is bounded whatever the corpus holds. Make one for each task, so that it
+    ends with the task: workers live on and serve other jobs.
     """
 
     def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], max_words: int = MAX_WORDS):
@@ -43,17 +48,19 @@ class WordCache:
         self._starts = np.concatenate([self._starts, starts])
         self._lengths = np.concatenate([self._lengths, lengths])
 
-    def ids(self, words: Sequence[str], ends: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of texts given all their words and where each text's words end; also each text's number of ids."""
-        found = list(map(self._index.get, words))
-        if None in found:
-            new = {w for w, i in zip(words, found) if i is None}
+    def ids(self, words: pa.Array, starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of texts given all words and where each text's words start and how many they are; also each text's number of ids."""
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        found = list(map(self._index.get, distinct))
+        new = [w for w, i in zip(distinct, found) if i is None]
+        if new:
             if len(self._index) + len(new) > self._max_words:
                 self._clear()
-                new = set(words)
-            self._add(list(new))
-            found = list(map(self._index.__getitem__, words))
-        found = np.array(found, np.int64)
+                new = distinct
+            self._add(new)
+            found = list(map(self._index.__getitem__, distinct))
+        found = gather(np.array(found, np.int64)[coded.indices.to_numpy()], starts, counts)
         lengths = self._lengths[found]
         total = np.concatenate([[0], np.cumsum(lengths)])
-        return gather(self._ids, self._starts[found], lengths), np.diff(total[np.asarray(ends, np.int64)], prepend=0)
+        return gather(self._ids, self._starts[found], lengths), np.diff(total[np.cumsum(counts, dtype=np.int64)], prepend=0)

@@ -4,10 +4,12 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import sentencepiece
 from tokenizers import Tokenizer
 
 from moodline.llm import byte_pairs, packing, token_counts
+from moodline.llm.batches import list_slices
 from moodline.llm.word_cache import WordCache
 
 ODD = [
@@ -20,14 +22,23 @@ ODD = [
 def test_encode_and_decode_like_the_library(make_docs, tokenizer_dir):
     path = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
-    rows = byte_pairs.decode(byte_pairs.encode(make_docs(enumerate(ODD)), path), path).collect()
+    encoded = byte_pairs.encode(make_docs(enumerate(ODD)), path)
+    rows = byte_pairs.decode(encoded, path).collect()
     assert len(rows) == len(ODD)
+    assert sorted(byte_pairs.encode(make_docs(enumerate(ODD)), path, with_decoded=True).collect()) == sorted(rows)
     for r in rows:
         text = ODD[r.doc_id] or ""
         assert r.token_ids == library.encode(text, add_special_tokens=False).ids
         assert r.decoded == text
 
 
+def test_large_batches_are_cut_into_slices():
+    batch = pa.record_batch({"ids": pa.array([[1] * 3, None, [], [2] * 9, [3] * 2, [4]], pa.list_(pa.int32()))})
+    slices = list(list_slices([batch], "ids", 4))
+    assert pa.Table.from_batches(slices).to_pylist() == batch.to_pylist()
+    assert max(len(s.column("ids").flatten()) for s in slices) <= 4 + 9 and len(slices) > 1
+
+
 def test_count_like_the_library(make_docs, tokenizer_dir):
     path = os.path.join(tokenizer_dir, "piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)
@@ -39,7 +50,7 @@ def test_count_like_the_library(make_docs, tokenizer_dir):
 def test_word_cache_starts_anew_when_full():
     cache = WordCache(lambda words: (np.array([ord(w) for w in words], np.int32), np.ones(len(words), np.int64)), max_words=2)
     for text in ("ab", "bc", "abcd", ""):
-        ids, lengths = cache.ids(list(text), [len(text)])
+        ids, lengths = cache.ids(pa.array(list(text), pa.string()), np.array([0]), np.array([len(text)]))
         assert ids.tolist() == [ord(c) for c in text] and lengths.tolist() == [len(text)]
 
 
