@@ -5,16 +5,33 @@ Tokenizer files are read from the folder that TOKENIZER_DIR names.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodline.llm import byte_pairs, chunk_recipes, ngram_join, packing, page_text, pivot_search, quality, token_counts, toxicity
+from moodline.llm import (
+    byte_pairs,
+    chunk_recipes,
+    ngram_join,
+    packing,
+    page_text,
+    part_codes,
+    pattern_packing,
+    pivot_search,
+    quality,
+    source_divergence,
+    token_counts,
+    toxicity,
+)
 from moodline.llm.labelled import held_out
+from moodline.session import run_folder
+from moodline.sources.storage import materialize
 
 CONTEXT_TOKENS = 4096
 END_OF_TEXT = 1
+END_OF_DOCUMENT = 2
 GOOD_QUALITY = 0.7
 TOXIC = 0.3
 
@@ -90,3 +107,30 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's group of documents that share nine tenths of their three-word shingles."""
     return ngram_join.linked_groups(table(spark, tables_dir, "documents"))
+
+
+def source_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the sources of each language differ in their words, and the words that mark each source."""
+    return source_divergence.audit_sources(table(spark, tables_dir, "documents"))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document lies in training sequences of 1,024 tokens, cut only if it is longer."""
+    documents = table(spark, tables_dir, "documents")
+    return pattern_packing.pack_whole(documents, tokenizer_file("byte_bpe_50k.json"), END_OF_DOCUMENT)
+
+
+def embedding_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding as sixteen codebook entries, what that loses for it and for its label, and a digest of the codebooks."""
+    vectors = table(spark, tables_dir, "embeddings").withColumn("vector", pivot_search.quantize(F.col("embedding")))
+    coded, codebooks = part_codes.compress(vectors, keep=("label",))
+    coded = materialize(coded, run_folder(spark, "vector_codes"))
+    by_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id",
+        F.array_join(F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "").alias("code"),
+        "error",
+        "label_error",
+        F.lit(digest).alias("codebooks_sha256"),
+    )
