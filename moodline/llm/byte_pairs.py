@@ -25,11 +25,12 @@ WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
+CLOSING = list(".,;:!?")
 #: White space that a cut at single spaces would divide differently from WORDS.
 LONG_GAP = re.compile(r"\s\s(?:\s|\Z)")
 #: Bytes of text, or numbers of ids, that a task works on at a time.
-SLICE_BYTES = 2 << 20
-SLICE_IDS = 1 << 19
+SLICE_BYTES = 4 << 20
+SLICE_IDS = 1 << 20
 NO_PAIR = np.iinfo(np.int32).max
 
 
@@ -79,9 +80,9 @@ class BytePairs:
         at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
         return np.where(self.keys[at] == key, self.rank[at], NO_PAIR)
 
-    def merge(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def merge(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of words, in one array, and the number of ids of each word."""
-        column = pa.array(words, pa.large_string())
+        column = pa.concat_arrays([words.cast(pa.large_string())])
         sizes = pc.binary_length(column).to_numpy()
         data = np.frombuffer(column.buffers()[2] or b"", np.uint8)[: sizes.sum()]
         symbols = self.byte_ids[data]
@@ -120,25 +121,41 @@ class BytePairs:
         symbols = np.concatenate([s for _, s in finished])
         return symbols[np.argsort(word, kind="stable")], np.bincount(word, minlength=len(words))
 
-    def _encode_parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of parts as ``split`` names them: with a leading space the text after it, else the part after a space."""
-        words: list[str] = []
-        counts = []
+    def encode_parts(self, parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of parts as ``parts`` names them, and the number of ids of each."""
+        # Most parts are one word, or one and a closing sign; only the others are cut by pattern.
+        last = pc.utf8_slice_codeunits(parts, -1)
+        closed = pc.and_(pc.is_in(last, value_set=pa.array(CLOSING)), pc.utf8_is_alpha(pc.utf8_slice_codeunits(parts, 0, -1)))
+        closed = closed.to_numpy(zero_copy_only=False)
+        plain = pc.utf8_is_alpha(parts).to_numpy(zero_copy_only=False) | closed
+        stems = pc.if_else(pa.array(closed), pc.utf8_slice_codeunits(parts, 0, -1), parts).filter(pa.array(plain))
+        stems = pc.binary_join_element_wise("", stems, " ").dictionary_encode()
+        rest: list[str] = list(CLOSING)
         special: dict[int, int] = {}
-        for part in parts:
+        counts = 1 + closed.astype(np.int64)
+        other = np.flatnonzero(~plain)
+        for i, part in zip(other, parts.take(pa.array(other)).to_pylist()):
             text = part[1:] if part[:1] == " " else " " + part
             if text in self.special:
-                special[len(words)] = self.special[text]
+                special[len(rest)] = self.special[text]
                 found = ["a"]  # its one id is put in below
             else:
                 found = WORDS.findall(text)
-            words += found
-            counts.append(len(found))
-        ids, lengths = self.merge(words)
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        for at, token in special.items():
-            ids[ends[at]] = token
-        return ids, np.diff(ends[np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)])
+            rest += found
+            counts[i] = len(found)
+        # Words in the order of the parts, as places among the distinct stems and then the rest.
+        ends = np.cumsum(counts)
+        words = np.empty(int(ends[-1]) if len(ends) else 0, np.int64)
+        starts, known = ends - counts, len(stems.dictionary)
+        words[starts[plain]] = stems.indices.to_numpy()
+        words[starts[closed] + 1] = known + pc.index_in(last.filter(pa.array(closed)), value_set=pa.array(CLOSING)).to_numpy(zero_copy_only=False)
+        words[np.repeat(~plain, counts)] = known + np.arange(len(CLOSING), len(rest))
+        ids, lengths = self.merge(pa.concat_arrays([stems.dictionary, pa.array(rest, pa.string())]))
+        first = np.cumsum(lengths) - lengths
+        for place, token in special.items():
+            ids[first[known + place]] = token
+        total = np.concatenate([[0], np.cumsum(lengths[words])])
+        return gather(ids, first[words], lengths[words]), np.diff(total[ends], prepend=0)
 
     def split(self, text: str) -> list[str]:
         """Cut a text that ``is_odd`` into parts that encode on their own, each marked by a leading space."""
@@ -204,7 +221,7 @@ def encode(
     def work(texts: pa.Array) -> list[pa.Array]:
         pairs = _vocabulary(shipped.value)
         if not caches:
-            caches.append(WordCache(pairs._encode_parts))
+            caches.append(WordCache(pairs.encode_parts))
         ids, lengths = caches[0].ids(*pairs.parts(texts))
         ends = np.cumsum(lengths)
         lists = pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), ids)

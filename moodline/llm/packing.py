@@ -56,21 +56,22 @@ def normalized_words(text: str) -> list[str]:
 
 
 @lru_cache(maxsize=2)
-def _encoder(vocabulary: bytes) -> Callable[[list[str]], tuple[np.ndarray, np.ndarray]]:
+def _encoder(vocabulary: bytes) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
     """Ids as the tokenizers library gives them; the library itself encodes batches that name special tokens."""
     tokenizer = Tokenizer.from_buffer(vocabulary)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     pairs = BytePairs(vocabulary, normalized=True)
 
-    def encode(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(parts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        texts = parts.to_pylist()
         if any(s in t for t in texts if "<" in t for s in pairs.special):
             found = [np.array(e.ids, np.int64) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
             return np.concatenate(found), np.array(list(map(len, found)), np.int64)
         words = list(map(normalized_words, texts))
         distinct: dict[str, int] = {}
         order = [distinct.setdefault(w, len(distinct)) for ws in words for w in ws]
-        ids, lengths = pairs.merge(list(distinct))
+        ids, lengths = pairs.merge(pa.array(distinct, pa.string()))
         starts, order = np.cumsum(lengths) - lengths, np.array(order, np.int64)
         total = np.concatenate([[0], np.cumsum(lengths[order])])
         ends = np.concatenate([[0], np.cumsum(list(map(len, words)))]).astype(np.int64)

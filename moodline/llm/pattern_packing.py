@@ -39,7 +39,7 @@ def whole_pieces(df: DataFrame, vocabulary: str, end_id: int, capacity: int, uni
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = _vocabulary(shipped.value)
-        cache = WordCache(pairs._encode_parts)
+        cache = WordCache(pairs.encode_parts)
         seen = np.zeros(capacity // unit + 1, np.int64)
         task = TaskContext.get().partitionId()
         for batch in text_slices(batches, "_text", SLICE_BYTES):

@@ -32,6 +32,23 @@ def test_encode_and_decode_like_the_library(make_docs, tokenizer_dir):
         assert r.decoded == text
 
 
+def test_words_of_many_alphabets_like_the_library(tokenizer_dir):
+    """Parts of random signs, made up for the test."""
+    path = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
+    pairs = byte_pairs.BytePairs(open(path, "rb").read())
+    random = np.random.default_rng(9)
+    signs = [*"abcXYZ'’.,;:!?-_ \n\t019", "é", "Ñ", "ß", "漢", "ひ", "د", "्", "ª", "²", "Ⅷ", "🙂", "\u200d", "\xa0", "ʰ", "'s", "'ll ", "  "]
+    texts = ["".join(random.choice(signs, random.integers(1, 40))) for _ in range(3000)]
+    cache = WordCache(pairs.encode_parts, max_words=3000)
+    for at in range(0, len(texts), 500):
+        some = texts[at : at + 500]
+        ids, lengths = cache.ids(*pairs.parts(pa.array(some)))
+        expected = [e.ids for e in library.encode_batch(some, add_special_tokens=False)]
+        assert np.split(ids, np.cumsum(lengths)[:-1])[0].tolist() == expected[0]
+        assert ids.tolist() == [i for e in expected for i in e] and lengths.tolist() == list(map(len, expected))
+
+
 def test_large_batches_are_cut_into_slices():
     batch = pa.record_batch({"ids": pa.array([[1] * 3, None, [], [2] * 9, [3] * 2, [4]], pa.list_(pa.int32()))})
     slices = list(list_slices([batch], "ids", 4))
@@ -48,7 +65,7 @@ def test_count_like_the_library(make_docs, tokenizer_dir):
 
 
 def test_word_cache_starts_anew_when_full():
-    cache = WordCache(lambda words: (np.array([ord(w) for w in words], np.int32), np.ones(len(words), np.int64)), max_words=2)
+    cache = WordCache(lambda words: (np.array([ord(w.as_py()) for w in words], np.int32), np.ones(len(words), np.int64)), max_words=2)
     for text in ("ab", "bc", "abcd", ""):
         ids, lengths = cache.ids(pa.array(list(text), pa.string()), np.array([0]), np.array([len(text)]))
         assert ids.tolist() == [ord(c) for c in text] and lengths.tolist() == [len(text)]
