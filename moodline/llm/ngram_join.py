@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodline.llm.batches import map_text
+from moodline.llm.batches import map_text, release_after
 from moodline.llm.components import component_ids
 from moodline.session import run_folder
 from moodline.sources.storage import materialize
@@ -148,6 +148,7 @@ def _set_table(df: DataFrame, ids: DataFrame, key: str, text: str, words: int, f
 def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Of distinct pairs ``a``, ``b`` those whose whole sets are similar enough."""
 
+    @release_after
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
@@ -170,6 +171,7 @@ def _verify(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def _shared_keys(keys: DataFrame) -> DataFrame:
     """Rows ``k``, ``id`` whose key another id has too, with the least such id as ``hub``."""
 
+    @release_after
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last_key, hub, written = None, None, True
         for batch in batches:
@@ -219,6 +221,7 @@ def _apart_pairs(shared: DataFrame, components: DataFrame, sets: DataFrame, perc
             if len(js):
                 yield np.minimum(ids[js], ids[i]), np.maximum(ids[js], ids[i])
 
+    @release_after
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, held = None, [[] for _ in range(5)]
 

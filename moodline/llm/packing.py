@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from moodline.llm.batches import ship_file, text_slices
+from moodline.llm.batches import release_after, ship_file, text_slices
 from moodline.llm.byte_pairs import BytePairs
 from moodline.llm.word_cache import WordCache, gather
 from moodline.session import run_folder
@@ -94,6 +94,7 @@ def token_pieces(
     kind = df.schema[key].dataType.simpleString()
     names = [key, "start", "length", "ids_crc32", "doc_tokens", *["token_ids"] * with_ids]
 
+    @release_after
     def run(batches):
         cache = WordCache(_encoder(shipped.value))
         for batch in text_slices(batches, "_text"):

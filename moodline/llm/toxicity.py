@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodline.llm.batches import text_slices
+from moodline.llm.batches import release_after, text_slices
 from moodline.llm.labelled import calibrate, labelled_sample, sigmoid
 
 #: Letters of the character model after the word boundary; all other signs share one more symbol.
@@ -61,6 +61,8 @@ PER_CLASS = 4_000
 EVIDENCE = 18.0
 EXPLAINED = 0.25
 CACHED_WORDS = 500_000
+#: Text that letters are counted in at a time; each byte takes about thirty meanwhile.
+COUNTED_BYTES = 1 << 20
 
 
 # ------------------------------------------------------------------ character model
@@ -78,9 +80,10 @@ def character_model(df: DataFrame, text: str = "text") -> np.ndarray:
     for letter, code in CODE.items():
         table[ord(letter)] = table[ord(letter.upper()[0])] = code
 
+    @release_after
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(SYMBOLS**3, np.int64)
-        for batch in text_slices(batches, "_text"):
+        for batch in text_slices(batches, "_text", COUNTED_BYTES):
             joined = "  ".join(["", *pc.drop_null(batch.column("_text")).to_pylist(), ""])
             codes = table[np.frombuffer(joined.encode("utf-32-le"), np.uint32)]
             total += np.bincount((codes[:-2] * SYMBOLS + codes[1:-1]) * SYMBOLS + codes[2:], minlength=len(total))

@@ -1,6 +1,7 @@
 """Page extraction, vector search and the fixity audit, on rows made up for the test."""
 
 import re
+import time
 
 import numpy as np
 import pytest
@@ -62,6 +63,44 @@ def test_names_of_the_layout_do_not_hide_the_article(page):
     assert main_text(page) == main_text(page + aside) == "The whole article."
 
 
+ARTICLE = "A whole article with enough words to be one. " * 3
+
+
+@pytest.mark.parametrize("name", ["elementor-widget-container", "ad-free", "page-header-fixed", "content widget-area"])
+def test_wrappers_with_side_words_keep_the_article(name):
+    page = f'<body><div class="ad">Buy</div><div class="{name}"><p>{ARTICLE}</p></div></body>'
+    assert main_text(page) == ARTICLE.strip()
+
+
+def test_notices_and_adverts_are_left_out():
+    """Boxes made up for the test."""
+    for box in ('<p class="advert">Buy now.</p>', '<p class="cookie-notice">We use them.</p>', "<div>We use cookies.</div>", "<div><p>Get our newsletter!</p></div>"):
+        assert main_text(f"<body>{box}<div><h1>Head</h1><p>{ARTICLE}</p></div>{box}</body>") == f"Head {ARTICLE.strip()}"
+
+
+def test_a_form_around_the_page_keeps_the_article():
+    assert main_text(f"<body><form><div><p>{ARTICLE * 3}</p></div></form><footer>Foot</footer></body>") == (ARTICLE * 3).strip()
+
+
+def test_quotes_in_tags_follow_the_rules_of_html():
+    page = """<p>One.</p><a title=Bob's href="/x">Two</a> <p class="a"">Three isn't lost.</p><p title='>'>Four.</p>"""
+    assert main_text(page) == "One. Two Three isn't lost. Four."
+
+
+@pytest.mark.parametrize("piece", ["<svg ", "<svg>", '<p title="', "<p title='x", "<!--", "<button>", "<a b=", "<script", "</", "<div "])
+def test_broken_pages_take_no_longer(piece):
+    start = time.perf_counter()
+    page_text.page_blocks("<p>Text</p>" + piece * (500_000 // len(piece)))
+    assert time.perf_counter() - start < 10
+
+
+def test_the_host_removes_what_lies_outside_its_path(spark):
+    page = "<body><div class='post'><p>{0}{1}</p></div>{2}</body>"
+    rows = [(n, f"http://host.example/{n}", page.format(ARTICLE, n, "<div><p>Only here: an extra box.</p></div>" if n == 3 else "")) for n in range(6)]
+    found = {r.page_id: r.text for r in page_text.extract(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert found == {n: f"{ARTICLE}{n}" for n in range(6)}
+
+
 @pytest.mark.parametrize(
     "icon",
     [
