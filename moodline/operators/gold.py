@@ -38,7 +38,7 @@ def _last_close(close_col: str = "close", ts_col: str = "timestamp") -> Column:
     return F.max_by(F.col(close_col), F.when(F.col(close_col).isNotNull(), F.col(ts_col)))
 
 
-def _with_change(df: DataFrame) -> DataFrame:
+def with_change(df: DataFrame) -> DataFrame:
     return df.withColumn("price_change_pct", pf.pct_change(F.col("open_price"), F.col("close_price")))
 
 
@@ -47,7 +47,7 @@ def daily_prices(silver_prices: DataFrame) -> DataFrame:
     daily = silver_prices.groupBy("symbol", pf.utc_day(F.col("timestamp")).alias("event_date")).agg(
         _first_open().alias("open_price"), _last_close().alias("close_price")
     )
-    return _with_change(daily)
+    return with_change(daily)
 
 
 def daily_prices_first_candle(silver_prices: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def daily_prices_first_candle(silver_prices: DataFrame) -> DataFrame:
         F.min_by(F.col("open"), F.col("timestamp")).alias("open_price"),
         F.min_by(F.col("close"), F.col("timestamp")).alias("close_price"),
     )
-    return _with_change(daily)
+    return with_change(daily)
 
 
 def running_open_close(silver_prices: DataFrame) -> DataFrame:

@@ -14,8 +14,9 @@ up only new landing files and a stop between runs loses or repeats nothing:
 Bronze reads the landing zone itself, with the landing file of every record,
 so a micro-batch may hold many landing files and still keep the first landing
 of each key: within a batch the smallest landing file wins (a two-phase
-aggregate, so a hot key is collapsed map-side), across batches the stored keys
-of earlier batches are excluded by an anti-join on the key columns only. Files
+aggregate, so a hot key is collapsed map-side), across batches the keys of
+earlier batches are excluded. Those keys are stored by buckets of their hash, so a
+batch reads only the buckets that its own keys fall into. Files
 enter batches oldest first, so earlier batches hold earlier landings. Each
 batch writes its own ``batch=<id>`` folder with overwrite, so a retried batch
 replaces rather than repeats its rows.
@@ -30,9 +31,9 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from moodline import config, schemas
 from moodline.config import Rule
@@ -40,9 +41,12 @@ from moodline.operators import quality, refine
 from moodline.session import use_utc
 from moodline.sources import landing
 from moodline.sources.storage import append_table, read_stored, stream_table
+from moodline.streaming.generations import Generations
 
 log = logging.getLogger(__name__)
 
+KEY_BUCKETS = 64
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -130,6 +134,10 @@ def _has_files(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def key_bucket(keys: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS)).cast("int")
+
+
 class Refinery:
     """Runs the incremental refinement of one feed from a landing root into a layout."""
 
@@ -146,6 +154,12 @@ class Refinery:
         if query.exception() is not None:
             raise RuntimeError(str(query.exception()))
 
+    def stored_keys(self) -> Generations:
+        """Keys of all bronze rows so far, by hash bucket."""
+        fields = [self.feed.bronze_schema[k] for k in self.feed.keys]
+        schema = StructType([*fields, StructField("bucket", IntegerType())])
+        return Generations(self.spark, self.layout.table(f"{self.feed.bronze_table}_keys"), schema, "bucket")
+
     def raw_schema(self, landing_schema: StructType) -> StructType:
         empty = self.spark.createDataFrame([], landing_schema)
         return self.feed.to_raw(empty).schema
@@ -175,19 +189,22 @@ class Refinery:
         bronze_path = lay.table(f.bronze_table)
         self.warn_counts = {}
 
+        stored = self.stored_keys()
+
         def write_bronze(batch: DataFrame, batch_id: int) -> None:
-            fresh = refine.earliest_landing(batch, list(f.keys))
-            if _has_files(self.spark, bronze_path):
-                before = (
-                    self.spark.read.parquet(bronze_path)
-                    .filter(F.col("batch") < F.lit(batch_id))
-                    .select(*f.keys)
-                )
-                fresh = fresh.join(before, list(f.keys), "left_anti")
+            fresh = landed_first = refine.earliest_landing(batch, list(f.keys)).withColumn("bucket", key_bucket(f.keys)).persist()
+            stored.compact(batch_id)
+            if stored.live(batch_id):
+                touched = [r[0] for r in fresh.select("bucket").distinct().collect()]  # at most KEY_BUCKETS numbers
+                before = stored.read(batch_id).filter(F.col("bucket").isin(touched))
+                fresh = fresh.join(before, ["bucket", *f.keys], "left_anti")
+            stored.put(fresh, batch_id)
+            fresh = fresh.select(*f.bronze_schema.names)
             observed, obs = quality.expect_warn(fresh, f.warn_rules, f"{f.bronze_table}_{batch_id}")
             observed.write.mode("overwrite").parquet(f"{bronze_path}/batch={batch_id}")
             for k, v in obs.get.items():
                 self.warn_counts[k] = self.warn_counts.get(k, 0) + (v or 0)
+            landed_first.unpersist()
 
         writer = (
             shaped.writeStream.foreachBatch(write_bronze)
