@@ -24,6 +24,8 @@ from pyspark.ml.feature import (
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodline.functions import text as tf
+
 from moodline.operators.analytics import majority_labels
 
 LABELS = ("positive", "negative", "neutral")
@@ -77,7 +79,9 @@ def held_out_agreement(training: DataFrame, seed: int = 7, **params) -> dict[str
     train_half, test_half = training.randomSplit([0.5, 0.5], seed=seed)
     model = train(train_half, **params)
     labelled = predict(model, test_half.select("post_id", "text", "majority"))
+    lexicon = tf.score_label(tf.lexicon_score(F.col("text")), F.col("text"))
     return labelled.agg(
         F.count(F.lit(1)).alias("posts"),
         F.avg((F.col("sentiment_label") == F.col("majority")).cast("double")).alias("model_agreement"),
+        F.avg((lexicon == F.col("majority")).cast("double")).alias("lexicon_agreement"),
     ).first().asDict()

@@ -121,3 +121,26 @@ def alignment_rate(fact: DataFrame, by: Sequence[str | Column] = ("symbol",)) ->
         F.count(F.lit(1)).alias("days"),
         F.sum("aligned_flag").cast("bigint").alias("aligned_days"),
     ).withColumn("alignment_pct", pf.rounded_pct(F.col("aligned_days"), F.col("days")))
+
+
+def compare_alignment(lexicon: DataFrame, learned: DataFrame) -> DataFrame:
+    """Per symbol, the alignment of two facts with the same rows, and on how many days only one of them agrees."""
+    other = learned.select("symbol", "event_date", F.col("aligned_flag").alias("_learned"))
+    both = lexicon.select("symbol", "event_date", "aligned_flag").join(other, ["symbol", "event_date"])
+    days = both.groupBy("symbol").agg(
+        F.count("*").alias("days"),
+        F.sum("aligned_flag").cast("bigint").alias("lexicon_aligned_days"),
+        F.sum("_learned").cast("bigint").alias("learned_aligned_days"),
+        F.count_if(F.col("_learned") > F.col("aligned_flag")).alias("gained_days"),
+        F.count_if(F.col("_learned") < F.col("aligned_flag")).alias("lost_days"),
+    )
+    return days.select(
+        "symbol",
+        "days",
+        "lexicon_aligned_days",
+        pf.rounded_pct(F.col("lexicon_aligned_days"), F.col("days")).alias("lexicon_pct"),
+        "learned_aligned_days",
+        pf.rounded_pct(F.col("learned_aligned_days"), F.col("days")).alias("learned_pct"),
+        "gained_days",
+        "lost_days",
+    )

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,6 +65,3 @@ def horizon_report(landed: DataFrame, feed: str, keys: Sequence[str], event_time
     ]
     return one_row.select(F.inline(F.array(*rows)))
 
-
-def union_all(parts: Sequence[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, parts)

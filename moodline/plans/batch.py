@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodline import config
-from moodline.operators import analytics, dimensions, gold, ingest, quality, refine
+from moodline.operators import analytics, dimensions, forecast, gold, horizons, ingest, quality, reaction, refine
 from moodline.operators.refine import Classifier
 from moodline.session import run_folder, use_utc, workspace
 from moodline.sources.storage import materialize
@@ -424,6 +424,34 @@ def learned_sentiment_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fact_frame(spark, tables_dir, classifier=classifier.as_classifier(model))
 
 
+def alignment_kpi_learned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ticker, how often mood and price agree by trained labels next to lexicon labels."""
+    learned = learned_sentiment_fact(spark, tables_dir)
+    return gold.compare_alignment(fact_frame(spark, tables_dir), learned)
+
+
+def post_price_reaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each post about a tracked coin with the coin's price when it was written and a day later."""
+    posts = silver_posts_frame(spark, tables_dir).filter(F.col("symbol") != config.UNKNOWN_SYMBOL)
+    return reaction.price_reaction(posts, silver_prices_frame(spark, tables_dir))
+
+
+def dedup_horizon_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What deduplication within 1 to 90 days would miss and lose, per feed."""
+    posts = horizons.horizon_report(landed_posts(spark, tables_dir), "posts", ["post_id"], "created_utc")
+    return posts.unionByName(horizons.horizon_report(landed_candles(spark, tables_dir), "candles", ["symbol", "timestamp"], "timestamp"))
+
+
+def next_day_direction_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast and actual price direction of every ticker and day from July 2025 on."""
+    return forecast.forecast_directions(publish(spark, "sentiment_price_fact", fact_frame(spark, tables_dir)))
+
+
+def next_day_direction_forecast_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per ticker, how often those forecasts are right, against always naming the commoner direction."""
+    return forecast.forecast_quality(publish(spark, "sentiment_price_fact", fact_frame(spark, tables_dir)))
+
+
 # ------------------------------------------------------------------ collectors
 
 
