@@ -45,7 +45,7 @@ from moodline.streaming.generations import Generations
 
 log = logging.getLogger(__name__)
 
-KEY_BUCKETS = 64
+KEY_BUCKETS = 32
 
 
 @dataclass(frozen=True)

@@ -13,7 +13,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from moodline import schemas
 from moodline.functions import prices as pf
@@ -31,9 +31,15 @@ PARTIALS = StructType(
     [StructField("symbol", StringType()), StructField("event_date", DateType())]
     + [StructField(c, LongType()) for c in COUNTS]
     + [StructField(f"{side}_{part}", kind) for side in ("open", "close") for part, kind in (("price", DoubleType()), ("at", TimestampType()))]
+    + [StructField("month", IntegerType())]
 )
 
 
+def with_month(rows: DataFrame) -> DataFrame:
+    """Add the month that partial results are stored by: a file for each day of each batch would be tiny."""
+    return rows.withColumn("month", (F.year("event_date") * 100 + F.month("event_date")).cast("int"))
+
+
 def partial_results(rows: DataFrame) -> DataFrame:
     """Counts and the first open and last close, with their times, per ticker and day.
 
@@ -71,7 +77,7 @@ class FactUpsert:
         self.spark: SparkSession = pipeline.spark
         lay = pipeline.layout
         self.fact_path = lay.table("fact_upserted")
-        self.partials = Generations(self.spark, lay.table("fact_partials"), PARTIALS, "event_date", merge_partials)
+        self.partials = Generations(self.spark, lay.table("fact_partials"), PARTIALS, "month", lambda rows: with_month(merge_partials(rows)))
         self.checkpoint = lay.checkpoint("fact_upsert")
 
     def _new_rows(self) -> DataFrame:
@@ -86,12 +92,13 @@ class FactUpsert:
 
     def _merge(self, batch: DataFrame, batch_id: int) -> None:
         self.partials.compact(batch_id)
-        self.partials.put(partial_results(batch), batch_id)
+        self.partials.put(with_month(partial_results(batch)), batch_id)
         cutoff = F.lit(self.pipeline.cutoff).cast("date")
         days = [r[0] for r in self.partials.batch(batch_id).filter(F.col("event_date") > cutoff).select("event_date").distinct().collect()]  # calendar days
         if not days:
             return
-        merged = merge_partials(self.partials.read(batch_id + 1).filter(F.col("event_date").isin(days)))
+        stored = self.partials.read(batch_id + 1).filter(F.col("month").isin(sorted({d.year * 100 + d.month for d in days})))
+        merged = merge_partials(stored.filter(F.col("event_date").isin(days)))
         prices = gold.with_change(merged.filter("candles > 0").select(*KEYS, "open_price", "close_price"))
         fact = gold.sentiment_price_fact(merged.filter("total_mentions > 0").select(*KEYS, *COUNTS[:-1]), prices, self.pipeline.cutoff)
         (
