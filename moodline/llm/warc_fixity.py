@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from moodline.session import run_folder
 from moodline.sources.storage import materialize
 
-VERSION = "WARC/1.0\r\n"
+#: Start of the version line of every record, whatever its minor version.
+VERSION = "WARC/1."
 RECORD_END = "\r\n\r\n"
 RANGE_BYTES = 1 << 16
 FAN_OUT = 16

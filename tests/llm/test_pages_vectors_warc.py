@@ -165,7 +165,7 @@ def test_record_id_after_a_very_long_address(spark, tmp_path):
 
 
 def test_offsets_in_a_file_read_in_parts(spark, tmp_path):
-    records = [f"WARC/1.0\r\nWARC-Record-ID: <r:{i}>\r\n\r\n{'x' * (i * 37 % 500)}{warc_fixity.RECORD_END}" for i in range(300)]
+    records = [f"WARC/1.{i % 2}\r\nWARC-Record-ID: <r:{i}>\r\n\r\n{'x' * (i * 37 % 500)}{warc_fixity.RECORD_END}" for i in range(300)]
     (tmp_path / "a.warc").write_bytes("".join(records).encode())
     size = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
