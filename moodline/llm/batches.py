@@ -5,6 +5,7 @@ from __future__ import annotations
 import ctypes
 from collections.abc import Callable, Iterator
 from functools import wraps
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 SLICE_BYTES = 4 << 20
 
+Result = TypeVar("Result")
 Work = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
@@ -80,6 +82,16 @@ def map_text(
     return map_text_arrays(df, column, lambda texts: work(texts.to_pylist()), fields, keep, limit)
 
 
+def solve_in_task(spark: SparkSession, work: Callable[[], Result]) -> Result:
+    """Run a small numerical program in a task and return its result.
+
+    Factoring a large matrix with several threads can wait forever in a process that has
+    forked since it loaded numpy, as Spark's Python driver does to start its JVM. Tasks get
+    one such thread each.
+    """
+    return spark.sparkContext.parallelize([0], 1).map(lambda _: work()).first()
+
+
 def ship_file(spark: SparkSession, path: str):
     """Broadcast the bytes of a small local file, such as a vocabulary, to the tasks."""
     with open(path, "rb") as f:

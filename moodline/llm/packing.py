@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from moodline.llm.batches import release_after, ship_file, text_slices
+from moodline.llm.batches import release_after, ship_file, solve_in_task, text_slices
 from moodline.llm.byte_pairs import BytePairs
 from moodline.llm.word_cache import WordCache, gather
 from moodline.session import run_folder
@@ -249,7 +249,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, unit: int = UNIT, key: str
     widths = np.array([c for c, _ in histogram], np.int64)
     demand = np.array([n for _, n in histogram], np.int64)
     places = spark.createDataFrame(
-        place_table(widths, plan_patterns(widths, demand, capacity // unit)),
+        solve_in_task(spark, lambda: place_table(widths, plan_patterns(widths, demand, capacity // unit))),
         "_class int, first_rank bigint, end_rank bigint, per_sequence bigint, first_sequence bigint",
     )
     # Ranks within a class that may hold most rows: ranks within small groups of it, after the rows of earlier groups.

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodline.llm.batches import ship_file, text_slices
+from moodline.llm.batches import ship_file, solve_in_task, text_slices
 from moodline.llm.byte_pairs import SLICE_BYTES, WordCache, _vocabulary
 from moodline.llm.packing import place_table
 from moodline.session import run_folder
@@ -170,7 +170,7 @@ def pack_whole(df: DataFrame, vocabulary: str, end_id: int, capacity: int = CAPA
     for row in held.groupBy("class").agg(F.sum("n").alias("n")).collect():
         demand[row["class"]] = row["n"]
     places = spark.createDataFrame(
-        place_table(np.arange(len(demand)), plan_sequences(demand)),
+        solve_in_task(spark, lambda: place_table(np.arange(len(demand)), plan_sequences(demand))),
         "class bigint, first_rank bigint, end_rank bigint, per_sequence bigint, first_sequence bigint",
     )
     earlier = Window.partitionBy("class").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)

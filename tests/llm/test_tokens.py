@@ -113,3 +113,10 @@ def test_empty_tables(make_docs, tokenizer_dir):
     none = make_docs([])
     assert packing.pack_documents(none, os.path.join(tokenizer_dir, "word_bpe_49k.json"), 1).count() == 0
     assert byte_pairs.encode(none, os.path.join(tokenizer_dir, "byte_bpe_50k.json")).count() == 0
+
+
+def test_pieces_of_every_length_are_planned_and_packed(spark):
+    pieces = spark.range(4096).selectExpr("id AS doc_id", "0L AS start", "1 + id % 2048 AS length")
+    used = packing.pack(pieces).groupBy("sequence_id").agg({"length": "sum", "*": "count"}).toDF("sequence_id", "tokens", "pieces").toPandas()
+    assert used["pieces"].sum() == 4096 and used["tokens"].max() <= 2048
+    assert len(used) <= 1.01 * used["tokens"].sum() / 2048
