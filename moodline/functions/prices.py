@@ -67,3 +67,10 @@ def on_four_hour_grid(ts: Column) -> Column:
 def hours_between(later: Column, earlier: Column) -> Column:
     """``later - earlier`` in hours as a double (both timestamps)."""
     return (F.unix_micros(later) - F.unix_micros(earlier)).cast("double") / F.lit(3600.0 * 1_000_000)
+
+
+def correlation(x: Column, y: Column) -> Column:
+    """Aggregate: Pearson correlation over rows with both values; NULL below two rows or if either never varies."""
+    both = x.isNotNull() & y.isNotNull()
+    spread = F.sqrt(F.var_samp(F.when(both, x)) * F.var_samp(F.when(both, y)))
+    return F.covar_samp(x, y) / F.nullif(spread, F.lit(0.0))

@@ -117,14 +117,9 @@ def sentiment_price_correlation(fact: DataFrame) -> DataFrame:
         ((F.col("positive_mentions") - F.col("negative_mentions")) / F.col("total_mentions")).alias("net"),
         "price_change_pct",
     )
-    out = used.groupBy("symbol").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.corr("net", "price_change_pct").alias("_r"),
-        F.var_samp("net").alias("_vx"),
-        F.var_samp("price_change_pct").alias("_vy"),
+    return used.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("n"), pf.correlation(F.col("net"), F.col("price_change_pct")).alias("correlation")
     )
-    valid = (F.col("n") >= 2) & (F.col("_vx") > 0) & (F.col("_vy") > 0) & ~F.isnan(F.col("_r"))
-    return out.select("symbol", "n", F.when(valid, F.col("_r")).alias("correlation"))
 
 
 @F.pandas_udf(DoubleType())
