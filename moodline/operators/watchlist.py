@@ -10,6 +10,10 @@ from moodline.functions import payload as pl
 from moodline.functions import prices as pf
 from moodline.functions import text as tf
 from moodline.operators import gold
+from moodline.session import run_folder
+from moodline.sources.storage import materialize
+
+HEAD = 4
 
 
 def coin_keywords(coins: DataFrame) -> DataFrame:
@@ -19,21 +23,26 @@ def coin_keywords(coins: DataFrame) -> DataFrame:
     return words.filter("keyword <> ''").distinct()
 
 
-def posts_naming_coins(forum_posts: DataFrame, coins: DataFrame) -> DataFrame:
-    """One row per post and coin whose title holds one of the coin's keywords, with the lexicon's label.
+def keyword_candidates(forum_posts: DataFrame, coins: DataFrame) -> DataFrame:
+    """Posts beside each ``keyword`` whose first ``HEAD`` letters (all, if it has fewer) stand in their title.
 
-    Titles and keywords meet by two successive letters (one for the shortest keywords), so
-    the registry can grow without every title being tested for every keyword.
+    So the registry can grow without every title being tested for every keyword.
     """
-    title = F.lower("title")
-    places = F.sequence(F.lit(1), F.length(title))
-    heads = F.array_distinct(F.concat(F.transform(places, lambda i: F.substring(title, i, F.lit(2))), F.transform(places, lambda i: F.substring(title, i, F.lit(1)))))
-    posts = forum_posts.filter("title <> ''").select(
-        "post_id", "subreddit", "created_utc", title.alias("_title"), tf.score_label(tf.lexicon_score(F.col("title")), F.col("title")).alias("sentiment_label"), F.explode(heads).alias("_head")
-    )
-    keywords = coin_keywords(coins).withColumn("_head", F.substring("keyword", 1, 2))
-    naming = posts.join(keywords, "_head").filter(F.contains("_title", "keyword"))
-    return naming.groupBy("post_id", "coin_id").agg(*(F.first(c).alias(c) for c in ("subreddit", "created_utc", "sentiment_label")))
+    keywords = coin_keywords(coins).withColumn("_head", F.substring("keyword", 1, HEAD))
+    lengths = [r[0] for r in keywords.select(F.length("_head")).distinct().collect()]  # HEAD at most
+    found = [F.regexp_extract_all("_title", F.lit(f"(?s)(?=(.{{{n}}}))"), F.lit(1)) for n in sorted(lengths)]
+    heads = F.array_distinct(F.concat(F.array().cast("array<string>"), *found))
+    posts = forum_posts.select("post_id", "subreddit", "created_utc", "title", F.lower("title").alias("_title"))
+    return posts.withColumn("_head", F.explode(heads)).join(keywords, "_head")
+
+
+def posts_naming_coins(forum_posts: DataFrame, coins: DataFrame) -> DataFrame:
+    """One row per post and coin whose title holds one of the coin's keywords, with the lexicon's label."""
+    naming = keyword_candidates(forum_posts, coins).filter(F.contains("_title", "keyword"))
+    # Labelled after the shuffle: the lexicon's many tests would slow down the loop over heads.
+    once = naming.groupBy("post_id", "coin_id").agg(*(F.first(c).alias(c) for c in ("subreddit", "created_utc", "title")))
+    scored = once.withColumn("_score", tf.lexicon_score("title"))
+    return scored.select("post_id", "coin_id", "subreddit", "created_utc", tf.score_label("_score", "title").alias("sentiment_label"))
 
 
 def reply_candles(responses: DataFrame) -> DataFrame:
@@ -46,7 +55,7 @@ def reply_candles(responses: DataFrame) -> DataFrame:
 
 def coin_watchlist(forum_posts: DataFrame, responses: DataFrame, coins: DataFrame, cutoff: str = config.FACT_CUTOFF) -> DataFrame:
     """Per coin of the registry: posts and communities naming it, and how many days after ``cutoff`` its mood and price agreed."""
-    naming = posts_naming_coins(forum_posts, coins)
+    naming = materialize(posts_naming_coins(forum_posts, coins), run_folder(forum_posts.sparkSession, "naming"))  # read twice
     day = pf.utc_day(F.timestamp_seconds("created_utc")).alias("event_date_reddit")
     mood = gold.daily_sentiment(naming.select(F.col("coin_id").alias("symbol"), day, "sentiment_label"))
     prices = gold.daily_prices(reply_candles(responses).withColumnRenamed("coin_id", "symbol"))

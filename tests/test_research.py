@@ -58,6 +58,15 @@ def test_short_keywords_and_repeated_candles(spark):
     assert rows == {"x": (2, 2, 1, 0, 0.0), "y": (1, 1, 0, 0, None), "z": (0, 0, 0, 0, None)}
 
 
+def test_keywords_of_many_coins_are_told_apart_before_titles_are_searched(spark):
+    names = [f"ve{a}{b}coin" for a in "abcdefghij" for b in "abcdefghij"]
+    coins = spark.createDataFrame([(n, f"{n[2:4]}\n🚀x", n) for n in names] + [("one", "🚀", "ab")], "coin_id string, symbol string, coin_name string")
+    posts = spark.createDataFrame([("1", "s", "buy VEACCOIN", 1.75e9), ("2", "s", "to 🚀🚀", 1.75e9), ("3", "s", "AC\n🚀X", 1.75e9)], "post_id string, subreddit string, title string, created_utc double")
+    assert watchlist.keyword_candidates(posts, coins).count() == 4
+    found = sorted((r.post_id, r.coin_id) for r in watchlist.posts_naming_coins(posts, coins).collect())
+    assert found == [("1", "veaccoin"), ("2", "one"), ("3", "one"), ("3", "veaccoin")]
+
+
 def test_drivers_equal_least_squares(spark):
     random = np.random.default_rng(4)
     rows, volumes = [], []
