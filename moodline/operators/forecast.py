@@ -13,7 +13,6 @@ from functools import reduce
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -72,12 +71,13 @@ def forecast_directions(fact: DataFrame, test_from: str = TEST_FROM, refit_days:
             stages = [
                 VectorAssembler(inputCols=FEATURES, outputCol="_raw"),
                 StandardScaler(inputCol="_raw", outputCol="_features"),
-                LogisticRegression(featuresCol="_features", regParam=0.01, maxIter=50, probabilityCol="_probability"),
+                LogisticRegression(featuresCol="_features", regParam=0.01, maxIter=50),
             ]
             # Sorted, so that sums of floats and with them the model do not depend on how rows are dealt.
-            model = Pipeline(stages=stages).fit(known.coalesce(1).sortWithinPartitions("event_date", "symbol"))
-            up = vector_to_array(F.col("_probability"))[1]
-            tested = model.transform(tested).withColumn("up_probability", up)
+            _, scaler, model = Pipeline(stages=stages).fit(known.coalesce(1).sortWithinPartitions("event_date", "symbol")).stages
+            # Written out, as a fitted model of two classes holds its session, which cannot go to tasks once it has observed metrics.
+            terms = [F.col(f) * float(w / s) for f, w, s in zip(FEATURES, model.coefficients, scaler.std) if s]
+            tested = tested.withColumn("up_probability", 1 / (1 + F.exp(-sum(terms, F.lit(float(model.intercept))))))
         else:
             tested = tested.withColumn("up_probability", F.lit(max(seen, default=1.0)))
         forecasts.append(tested)

@@ -6,9 +6,10 @@ import random
 import tempfile
 from functools import reduce
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from moodline.operators import gold, ingest, refine
+from moodline.operators import classifier, gold, ingest, refine
 from moodline.operators.forecast import forecast_directions, forecast_quality
 from moodline.plans.backfill import backfill
 
@@ -88,5 +89,14 @@ def test_forecasts_do_not_see_their_own_or_later_days(spark):
     assert len(first) == 248 and {k: first[k] for k in early} == {k: second[k] for k in early}
 
 
+def test_models_work_in_a_session_that_has_observed_metrics(spark):
+    seen = Observation("rows")
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get == {"n": 3} and forecast_directions(mood_fact(spark)).count() == 248
+    titles = spark.createDataFrame([("1", "moon soon", "positive"), ("2", "crash now", "negative")] * 5, "post_id string, text string, majority string")
+    labelled = classifier.predict(classifier.train(titles), titles).select("majority", "sentiment_label").collect()
+    assert all(r.majority == r.sentiment_label for r in labelled)
+
+
 def test_forecasts_without_days(spark):
     assert forecast_quality(spark.createDataFrame([], FACT)).count() == 0
