@@ -15,14 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 SLICE_BYTES = 4 << 20
 
 Result = TypeVar("Result")
-Work = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+Work = TypeVar("Work", bound=Callable[[Iterator], Iterator])
 
 
 def release_after(work: Work) -> Work:
     """Hand freed memory back to the system when a task ends: its worker lives on and would keep it from other jobs."""
 
     @wraps(work)
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator) -> Iterator:
         yield from work(batches)
         pa.default_memory_pool().release_unused()
         trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it

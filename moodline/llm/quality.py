@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodline.llm.batches import release_after
 from moodline.llm.labelled import calibrate, labelled_sample, sigmoid
 
 FEATURES = 1 << 18
@@ -116,6 +117,7 @@ def quality_score(df: DataFrame, model: QualityModel, text: str = "text") -> Col
     shipped = df.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
+    @release_after
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         fitted = shipped.value
         for texts in batches:

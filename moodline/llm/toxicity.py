@@ -12,6 +12,7 @@ import math
 import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -23,6 +24,8 @@ from pyspark.sql import functions as F
 
 from moodline.llm.batches import release_after, text_slices
 from moodline.llm.labelled import calibrate, labelled_sample, sigmoid
+from moodline.session import run_folder
+from moodline.sources.storage import materialize
 
 #: Letters of the character model after the word boundary; all other signs share one more symbol.
 LETTERS = "abcdefghijklmnopqrstuvwxyzàáâãäåæçèéêëìíîïñòóôõöøœùúûüßÿ"
@@ -60,7 +63,8 @@ BEGINNINGS = (4, 5, 6, 7)
 PER_CLASS = 4_000
 EVIDENCE = 18.0
 EXPLAINED = 0.25
-CACHED_WORDS = 500_000
+#: Words that a task remembers at a time; each takes a few hundred bytes.
+CACHED_WORDS = 100_000
 #: Text that letters are counted in at a time; each byte takes about thirty meanwhile.
 COUNTED_BYTES = 1 << 20
 
@@ -231,23 +235,28 @@ def train(df: DataFrame, labels: DataFrame, label: str = "toxic", per_class: int
     A word or word beginning counts when its share of toxic texts, less what stronger ones
     explain, exceeds that of others with a log-likelihood ratio of ``EVIDENCE`` or more;
     its weight is the log ratio of the shares. With no labelled text every text scores one half.
+    The sample's words are stored, so that its texts are read once and by one Python worker per task.
     """
     characters = character_model(df)
     sample = labelled_sample(df, labels, label, per_class)
     shipped = df.sparkSession.sparkContext.broadcast(characters)
 
     @F.pandas_udf("array<string>")
+    @release_after
     def read(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         reader = Reader(shipped.value)
         for texts in batches:
             yield texts.map(lambda t: sorted(reader.words(t)))
 
     @F.pandas_udf("array<string>")
-    def features(words: pd.Series) -> pd.Series:
-        return words.map(lambda ws: sorted({f for w in ws for f in word_features(w)}))
+    @release_after
+    def features(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        known = lru_cache(CACHED_WORDS)(word_features)  # texts share the features of their common words
+        for words in batches:
+            yield words.map(lambda ws: sorted({f for w in ws for f in known(w)}))
 
-    rows = sample.rows.select("label", read("text").alias("words"))
-    sizes = {r["label"]: r["count"] for r in sample.rows.groupBy("label").count().collect()}
+    rows = materialize(sample.rows.select("label", read("text").alias("words")), run_folder(df.sparkSession, "toxicity"))
+    sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     n1, n0 = max(sizes.get(1, 0), 1), max(sizes.get(0, 0), 1)
     counts = rows.select("label", F.explode(features("words")).alias("feature")).groupBy("feature")
     counts = counts.agg(F.sum("label").cast("double").alias("k1"), F.sum(1 - F.col("label")).cast("double").alias("k0"))
@@ -283,6 +292,7 @@ def toxicity_score(df: DataFrame, model: ToxicityModel, text: str = "text") -> C
     shipped = df.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
+    @release_after
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         fitted = shipped.value
         reader, weights = Reader(fitted.characters), WordWeights(fitted.weights)

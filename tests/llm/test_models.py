@@ -4,6 +4,7 @@ import random
 import zlib
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from moodline.llm import quality, toxicity
 
@@ -91,3 +92,20 @@ def test_without_labels(spark, make_docs):
     none = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
     for found in (quality.quality_score(frame, quality.train(frame, none)), toxicity.toxicity_score(frame, toxicity.train(frame, none))):
         assert [r[0] for r in frame.select(found).collect()] == [0.5, 0.5]
+
+
+def test_training_reads_each_text_twice(spark, tmp_path):
+    """Once for the letters of all texts and once for the words of the sample."""
+    reads = tmp_path / "reads"
+
+    @F.udf("string")
+    def noted(text):
+        with reads.open("a") as f:
+            f.write("x")
+        return text
+
+    rows = [(i, f"{'vile' if i % 2 else 'kind'} words number {i}", i % 2) for i in range(80)]  # made up for the test
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(table.select("doc_id", noted("text").alias("text")), table.select("doc_id", "toxic"))
+    assert model.weights
+    assert len(reads.read_text()) <= 2 * len(rows)
